@@ -9,6 +9,14 @@ Every step is a DataFrame transformation; see ``pulsegrid.plans`` for the
 runnable jobs and ``pulsegrid.operators`` for the building blocks.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from pulsegrid.config import Settings
 
+# Functions and encoders sent to Python workers travel by value, so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Settings"]
