@@ -1,0 +1,82 @@
+"""Approximate nearest documents with random-hyperplane LSH (Charikar, 2002).
+
+Each vector gets ``tables`` signatures of ``bits`` sign bits against seeded
+random hyperplanes. A question's candidates are the documents sharing at
+least one signature (an equi-join on table and bucket); candidates are
+re-ranked by their exact squared distance. A question with fewer than ``k``
+candidates is answered by the exact search instead, so every question gets
+``min(k, documents)`` results.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from pulsegrid.operators.search import nearest_documents
+
+
+def hyperplanes(width: int, tables: int, bits: int, seed: int) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    return rng.standard_normal((tables, bits, width))
+
+
+def signatures(df: DataFrame, key: str, key_type, planes) -> DataFrame:
+    """``(key, tbl, bucket)`` rows: one signature per table for each vector."""
+    schema = StructType([StructField(key, key_type), StructField("tbl", IntegerType()),
+                         StructField("bucket", LongType())])
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        p = planes.value
+        tables, bits, width = p.shape
+        weights = (1 << np.arange(bits)).astype(np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
+            if x.shape[1] != width:
+                raise ValueError(f"vector width {x.shape[1]} differs from hyperplane width {width}")
+            proj = np.einsum("nd,tbd->ntb", x, p) >= 0
+            buckets = (proj.astype(np.int64) * weights).sum(axis=2)
+            n = len(pdf)
+            yield pd.DataFrame({
+                key: np.repeat(pdf[key].to_numpy(), tables),
+                "tbl": np.tile(np.arange(tables, dtype=np.int32), n),
+                "bucket": buckets.reshape(-1),
+            })
+
+    return df.select(key, "embedding").mapInPandas(sign, schema)
+
+
+def squared_distance(a: str, b: str):
+    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x.cast("double") - y.cast("double"))
+                                  * (x.cast("double") - y.cast("double"))), F.lit(0.0).cast("double"),
+                       lambda acc, v: acc + v)
+
+
+def approximate_nearest(documents: DataFrame, questions: DataFrame, k: int = 10, tables: int = 32,
+                        bits: int = 7, seed: int = 7, width: int = 384) -> DataFrame:
+    """``(query_id, rank, id, distance)``: approximate top-k per question, repeatable for a seed."""
+    spark = documents.sparkSession
+    planes = spark.sparkContext.broadcast(hyperplanes(width, tables, bits, seed))
+    qs = questions.where(F.col("embedding").isNotNull()).select("query_id", "embedding")
+    docs = documents.select("id", "embedding")
+    q_sig = signatures(qs, "query_id", LongType(), planes)
+    d_sig = signatures(docs, "id", StringType(), planes)
+    pairs = q_sig.join(d_sig, ["tbl", "bucket"]).select("query_id", "id").distinct()
+    scored = (pairs.join(qs.withColumnRenamed("embedding", "q_vec"), "query_id")
+              .join(docs.withColumnRenamed("embedding", "d_vec"), "id")
+              .select("query_id", "id", squared_distance("q_vec", "d_vec").alias("distance")))
+    w = Window.partitionBy("query_id").orderBy("distance", "id")
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    wanted = min(k, documents.count())
+    enough = (ranked.groupBy("query_id").count().where(F.col("count") >= wanted).select("query_id"))
+    approx = ranked.join(enough, "query_id", "left_semi")
+    short = qs.join(enough, "query_id", "left_anti")
+    exact = nearest_documents(documents, short, k, use_filters=False)
+    return approx.select("query_id", "rank", "id", "distance").unionByName(exact)

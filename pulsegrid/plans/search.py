@@ -74,3 +74,9 @@ def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.date_format(F.col("date"), "yyyy-MM-dd"))
     return hits.select("query_id", "rank", title.alias("title"), F.col("text").alias("content"),
                        "metadata").orderBy("query_id", "rank")
+
+
+def approximate_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Approximate ten nearest documents per question (LSH candidates, exact re-rank)."""
+    from pulsegrid.operators.lsh import approximate_nearest
+    return approximate_nearest(inputs.documents(spark, tables_dir), inputs.questions(spark, tables_dir), k)

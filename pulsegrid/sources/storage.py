@@ -29,3 +29,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder, or a glob matching one file."""
+    if is_directory(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
