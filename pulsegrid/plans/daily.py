@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import rollups as R
 from pulsegrid.plans import inputs
+from pulsegrid.plans.samples import CLEAN_SAMPLES_SQL
+from pulsegrid.plans.windows import interpolated_quantile_sql
 from pulsegrid.schemas import K6
 
 SUMMARY_COLUMNS = (["date"] + K6 + ["n_samples", "mean", "p50", "p95", "max", "d1_pct", "d7_pct",
@@ -69,3 +71,50 @@ def summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary table, one row per deployment and day."""
     return summaries(spark, tables_dir).select(*SUMMARY_COLUMNS)
+
+
+def _daily_sql(body: str) -> str:
+    return f"""WITH clean AS ({CLEAN_SAMPLES_SQL}),
+series AS (SELECT * FROM clean WHERE service IS NOT NULL AND environment IS NOT NULL AND region IS NOT NULL
+           AND metric_name IS NOT NULL AND unit IS NOT NULL),
+rollup AS (
+  SELECT date, service, environment, region, metric_name, unit, labels, count(*) AS n_samples,
+         avg(metric_value) AS mean, {interpolated_quantile_sql("metric_value", 0.5)} AS p50,
+         {interpolated_quantile_sql("metric_value", 0.95)} AS p95, max(metric_value) AS max,
+         coalesce(array_to_string(list_sort(list(DISTINCT source_csv) FILTER (WHERE source_csv IS NOT NULL)), ','), '')
+           AS source_csv
+  FROM series GROUP BY ALL),
+lagged AS (
+  SELECT *, lag(mean, 1) OVER w AS prev1, lag(mean, 7) OVER w AS prev7,
+         CASE WHEN count(mean) OVER f >= 7 THEN avg(mean) OVER f END AS roll_mean,
+         CASE WHEN count(mean) OVER f >= 7 THEN stddev_samp(mean) OVER f END AS roll_std
+  FROM rollup
+  WINDOW w AS (PARTITION BY service, environment, region, metric_name ORDER BY date, unit, labels),
+         f AS (PARTITION BY service, environment, region, metric_name ORDER BY date, unit, labels
+               ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)),
+compared AS (
+  SELECT *,
+    CASE WHEN prev1 IS NULL THEN 0.0 WHEN prev1 = 0 THEN (CASE WHEN mean > 0 THEN 'inf'::DOUBLE WHEN mean < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
+         WHEN isnan(mean / prev1 - 1) THEN 0.0 ELSE mean / prev1 - 1 END AS d1_pct,
+    CASE WHEN prev7 IS NULL THEN 0.0 WHEN prev7 = 0 THEN (CASE WHEN mean > 0 THEN 'inf'::DOUBLE WHEN mean < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
+         WHEN isnan(mean / prev7 - 1) THEN 0.0 ELSE mean / prev7 - 1 END AS d7_pct,
+    CASE WHEN prev1 IS NULL OR isnan(mean - prev1) THEN 'flat' WHEN mean - prev1 > 0 THEN 'up'
+         WHEN mean - prev1 < 0 THEN 'down' ELSE 'flat' END AS trend,
+    CASE WHEN roll_mean IS NULL THEN 0.0 ELSE
+      coalesce(CASE WHEN isnan((mean - roll_mean) / (CASE WHEN coalesce(roll_std, 0) = 0 THEN 1e-9 ELSE roll_std END))
+                      OR isinf((mean - roll_mean) / (CASE WHEN coalesce(roll_std, 0) = 0 THEN 1e-9 ELSE roll_std END)) THEN 0.0
+               ELSE (mean - roll_mean) / (CASE WHEN coalesce(roll_std, 0) = 0 THEN 1e-9 ELSE roll_std END) END, 0.0) END
+      AS zscore_28d
+  FROM lagged),
+dedup AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, service, environment, region, metric_name
+                                             ORDER BY unit, labels) AS rn FROM compared) WHERE rn = 1)
+{body}"""
+
+
+# DuckDB statements of the daily tables, independent checks of the jobs above.
+DAILY_ROLLUP_SQL = _daily_sql("""SELECT date, service, environment, region, metric_name, unit, labels,
+       n_samples, mean, p50, p95, max, source_csv FROM rollup""")
+DAILY_SUMMARIES_SQL = _daily_sql("""SELECT date, service, environment, region, metric_name, unit, labels,
+       n_samples, mean, p50, p95, max, d1_pct, d7_pct, trend, roll_mean, roll_std, zscore_28d, source_csv
+FROM dedup""")

@@ -12,7 +12,8 @@ from pulsegrid.operators import baseline as B
 from pulsegrid.operators import detect as D
 from pulsegrid.operators import windows as W
 from pulsegrid.plans import inputs
-from pulsegrid.plans.windows import dense, observed
+from pulsegrid.plans.samples import CLEAN_SAMPLES_SQL
+from pulsegrid.plans.windows import dense, observed, window_sql
 from pulsegrid.schemas import K6, STAT_COLUMNS
 
 SCORED_COLUMNS = (K6 + ["win_start", "win_end", "date", "n_samples"] + STAT_COLUMNS
@@ -106,3 +107,71 @@ def service_hour_anomalies(spark: SparkSession, tables_dir: str, settings: Setti
     z = D.with_zscore(joined, settings)
     return z.where(D.spike_flag(F.col("zscore"), settings)).select(
         *K6, "win_start", "n_samples", "avg", "baseline_mean", "baseline_std", "zscore")
+
+
+# DuckDB statements of the baseline and the scored windows. The level shift is
+# restated with row numbers and filtered aggregates instead of frames.
+BASELINE_STATS_SQL = """
+SELECT service, environment, region, metric_name,
+       avg(CASE WHEN NOT isnan(avg) THEN avg END) AS baseline_mean,
+       stddev_samp(CASE WHEN NOT isnan(avg) THEN avg END) AS baseline_std
+FROM window_history GROUP BY ALL
+"""
+
+_SCORED_BODY = """,
+baseline AS (""" + BASELINE_STATS_SQL + """),
+joined AS (
+  SELECT t.*, b.baseline_mean, b.baseline_std,
+         (t.avg - b.baseline_mean) / CASE WHEN coalesce(b.baseline_std, 0) = 0 THEN 1e-9 ELSE b.baseline_std END AS raw_z
+  FROM trended t LEFT JOIN baseline b USING (service, environment, region, metric_name)),
+z AS (
+  SELECT *, CASE WHEN raw_z IS NULL OR isnan(raw_z) OR isinf(raw_z) THEN 0.0 ELSE raw_z END AS zscore FROM joined),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY date, service, environment, region, metric_name
+                               ORDER BY win_start, unit, labels) AS rn,
+            count(*) OVER (PARTITION BY date, service, environment, region, metric_name) AS n
+  FROM z),
+shift AS (
+  SELECT date, service, environment, region, metric_name,
+         avg(avg) FILTER (WHERE rn > n - 3 AND NOT isnan(avg)) AS recent,
+         avg(avg) FILTER (WHERE rn BETWEEN n - 5 AND n - 3 AND NOT isnan(avg)) AS previous,
+         stddev_samp(avg) FILTER (WHERE NOT isnan(avg)) AS sigma, max(n) AS n
+  FROM numbered GROUP BY ALL),
+rules AS (SELECT service, metric_name, coalesce(field, 'p95') AS f, coalesce(op, '<=') AS o, target FROM slo_rules),
+scored AS (
+  SELECT x.*,
+    abs(x.zscore) >= 2.0 AS is_anomaly,
+    coalesce(x.metric_name LIKE '%\\_percent' ESCAPE '\\' AND x.p95 IS NOT NULL AND NOT isnan(x.p95) AND x.p95 >= 85.0, false) AS is_sustained,
+    coalesce(x.rn = x.n AND x.n >= 6 AND s.recent IS NOT NULL AND s.previous IS NOT NULL AND s.sigma IS NOT NULL
+             AND NOT isnan(s.sigma) AND NOT isnan(abs(s.recent - s.previous))
+             AND abs(s.recent - s.previous) >= (CASE WHEN s.sigma = 0 THEN 1.0 ELSE s.sigma END), false) AS is_level_shift,
+    coalesce(CASE r.f WHEN 'min' THEN x.min WHEN 'avg' THEN x.avg WHEN 'max' THEN x.max WHEN 'p50' THEN x.p50
+                      WHEN 'p95' THEN x.p95 WHEN 'volatility' THEN x.volatility END IS NOT NULL
+             AND NOT isnan(CASE r.f WHEN 'min' THEN x.min WHEN 'avg' THEN x.avg WHEN 'max' THEN x.max WHEN 'p50' THEN x.p50
+                      WHEN 'p95' THEN x.p95 WHEN 'volatility' THEN x.volatility END)
+             AND CASE r.o
+               WHEN '<=' THEN CASE r.f WHEN 'min' THEN x.min WHEN 'avg' THEN x.avg WHEN 'max' THEN x.max WHEN 'p50' THEN x.p50
+                      WHEN 'p95' THEN x.p95 WHEN 'volatility' THEN x.volatility END > r.target
+               WHEN '>=' THEN CASE r.f WHEN 'min' THEN x.min WHEN 'avg' THEN x.avg WHEN 'max' THEN x.max WHEN 'p50' THEN x.p50
+                      WHEN 'p95' THEN x.p95 WHEN 'volatility' THEN x.volatility END < r.target
+               ELSE false END, false) AS slo_breached
+  FROM numbered x
+  LEFT JOIN shift s USING (date, service, environment, region, metric_name)
+  LEFT JOIN rules r USING (service, metric_name))
+"""
+
+SCORED_WINDOWS_SQL = window_sql(CLEAN_SAMPLES_SQL, _SCORED_BODY + """
+SELECT service, environment, region, metric_name, unit, labels, win_start, win_end, date, n_samples,
+       min, avg, max, p50, p95, volatility, trend, baseline_mean, baseline_std, zscore,
+       is_anomaly, is_sustained, is_level_shift, slo_breached
+FROM scored""", level="dense")
+
+SERVICE_HOUR_ANOMALIES_SQL = window_sql(CLEAN_SAMPLES_SQL, """,
+baseline AS (""" + BASELINE_STATS_SQL + """),
+z AS (
+  SELECT o.*, b.baseline_mean, b.baseline_std,
+         (o.avg - b.baseline_mean) / CASE WHEN coalesce(b.baseline_std, 0) = 0 THEN 1e-9 ELSE b.baseline_std END AS raw_z
+  FROM observed o LEFT JOIN baseline b USING (service, environment, region, metric_name))
+SELECT service, environment, region, metric_name, unit, labels, win_start, n_samples, avg, baseline_mean,
+       baseline_std, raw_z AS zscore
+FROM z WHERE raw_z IS NOT NULL AND NOT isnan(raw_z) AND NOT isinf(raw_z) AND abs(raw_z) >= 2.0""")

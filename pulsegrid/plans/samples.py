@@ -70,3 +70,47 @@ def labels_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display text of every distinct labels value."""
     clean = inputs.clean_samples(spark, tables_dir)
     return clean.select("labels").distinct().select("labels", render_labels(F.col("labels")).alias("labels_text"))
+
+
+# DuckDB statement of the cleaning rules, an independent check of clean_samples.
+CLEAN_SAMPLES_SQL = r"""
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(timestamp, '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+      THEN timezone('UTC', try_cast(
+        regexp_extract(timestamp, '^(\d{4}-\d{2}-\d{2})', 1) || ' '
+        || regexp_extract(timestamp, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2})', 1)
+        || coalesce(nullif(regexp_extract(timestamp, '(\.\d{1,6})\d*(Z|[+-]\d{2}:\d{2})?$', 1), ''), '')
+        || CASE WHEN regexp_extract(timestamp, '([+-]\d{2}:\d{2})$', 1) = '' THEN '+00:00'
+                ELSE regexp_extract(timestamp, '([+-]\d{2}:\d{2})$', 1) END
+        AS TIMESTAMPTZ)) END AS ts,
+    CASE WHEN metric_value = 'inf' THEN 'inf'::DOUBLE
+         WHEN metric_value = '-inf' THEN '-inf'::DOUBLE
+         WHEN regexp_full_match(metric_value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           THEN try_cast(metric_value AS DOUBLE) END AS v
+  FROM metric_samples
+)
+SELECT ts AS timestamp, CAST(ts AS DATE) AS date, service, environment, region, metric_name,
+       v AS metric_value, unit, coalesce(labels, '') AS labels, source_csv
+FROM parsed WHERE ts IS NOT NULL AND v IS NOT NULL
+"""
+
+SAMPLE_QUARANTINE_SQL = r"""
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(timestamp, '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+      THEN try_cast(
+        regexp_extract(timestamp, '^(\d{4}-\d{2}-\d{2})', 1) || ' '
+        || regexp_extract(timestamp, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2})', 1)
+        || CASE WHEN regexp_extract(timestamp, '([+-]\d{2}:\d{2})$', 1) = '' THEN '+00:00'
+                ELSE regexp_extract(timestamp, '([+-]\d{2}:\d{2})$', 1) END
+        AS TIMESTAMPTZ) END AS ts,
+    CASE WHEN metric_value IN ('inf', '-inf') THEN 1.0
+         WHEN regexp_full_match(metric_value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           THEN try_cast(metric_value AS DOUBLE) END AS v
+  FROM metric_samples
+)
+SELECT timestamp, date, service, environment, region, metric_name, metric_value, unit, labels, source_csv,
+       CASE WHEN ts IS NULL THEN 'timestamp' ELSE 'metric_value' END AS reason
+FROM parsed WHERE ts IS NULL OR v IS NULL
+"""

@@ -80,3 +80,43 @@ def approximate_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """Approximate ten nearest documents per question (LSH candidates, exact re-rank)."""
     from pulsegrid.operators.lsh import approximate_nearest
     return approximate_nearest(inputs.documents(spark, tables_dir), inputs.questions(spark, tables_dir), k)
+
+
+_FILTERS_SQL = """
+  (q.type IS NULL OR q.type = 'any' OR d.type = q.type)
+  AND (q.environment IS NULL OR q.environment = 'any' OR d.environment = q.environment)
+  AND (q.service IS NULL OR q.service = '' OR d.service = q.service)
+  AND (q.region IS NULL OR q.region = '' OR d.region = q.region)"""
+
+_DISTANCE_SQL = "list_sum(list_transform(list_zip(q.embedding, d.embedding), lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) ** 2))"
+
+# DuckDB statements of the search jobs, brute force over every question-document pair.
+METADATA_FILTER_SQL = f"""
+SELECT q.query_id, count(d.id) AS matches
+FROM questions q LEFT JOIN metric_documents d ON {_FILTERS_SQL}
+GROUP BY q.query_id
+"""
+
+VECTOR_TOPK_SQL = f"""
+SELECT * FROM (
+  SELECT q.query_id, CAST(row_number() OVER (PARTITION BY q.query_id ORDER BY {_DISTANCE_SQL}, d.id) AS INTEGER) AS rank,
+         d.id, {_DISTANCE_SQL} AS distance
+  FROM questions q, metric_documents d WHERE q.embedding IS NOT NULL) WHERE rank <= 10
+"""
+
+FILTERED_TOPK_SQL = f"""
+SELECT * FROM (
+  SELECT q.query_id, CAST(row_number() OVER (PARTITION BY q.query_id ORDER BY {_DISTANCE_SQL}, d.id) AS INTEGER) AS rank,
+         d.id, {_DISTANCE_SQL} AS distance
+  FROM questions q JOIN metric_documents d ON {_FILTERS_SQL}
+  WHERE q.embedding IS NOT NULL) WHERE rank <= 6
+"""
+
+BATCH_TOPK_SQL = f"""
+SELECT query_id, rank, id, distance FROM (
+  SELECT q.query_id, CAST(row_number() OVER (PARTITION BY q.query_id ORDER BY {_DISTANCE_SQL}, d.id) AS INTEGER) AS rank,
+         d.id, {_DISTANCE_SQL} AS distance,
+         least(greatest(coalesce(q.top_k, 10), 5), 50) AS k
+  FROM questions q JOIN metric_documents d ON {_FILTERS_SQL}
+  WHERE NOT regexp_full_match(q.query, '\\s*') AND q.embedding IS NOT NULL) WHERE rank <= k
+"""

@@ -67,3 +67,32 @@ def history_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write(read_table(spark, tables_dir, "window_history"))
     store.write(dense(spark, tables_dir))
     return store.scan()
+
+
+# DuckDB statements of the collection changes, independent checks of the jobs above.
+DUPLICATE_ID_CHECK_SQL = """
+SELECT batch_id, count(*) AS rows, count(DISTINCT id) AS distinct_ids, count(*) = count(DISTINCT id) AS valid
+FROM doc_batches GROUP BY batch_id
+"""
+
+_LATEST_VALID_SQL = """
+WITH valid AS (SELECT batch_id FROM doc_batches GROUP BY batch_id HAVING count(*) = count(DISTINCT id)),
+latest AS (
+  SELECT * EXCLUDE (batch_id, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC) AS rn
+    FROM doc_batches WHERE batch_id IN (SELECT batch_id FROM valid)) WHERE rn = 1)
+"""
+
+DOCUMENT_UPSERT_SQL = _LATEST_VALID_SQL + """
+SELECT * FROM metric_documents WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL BY NAME SELECT * FROM latest
+"""
+
+REPLACE_DATES_SQL = _LATEST_VALID_SQL + """
+SELECT * FROM metric_documents WHERE date NOT IN (SELECT date FROM latest)
+UNION ALL BY NAME SELECT * FROM latest
+"""
+
+DOCUMENT_DELETE_SQL = """
+SELECT * FROM metric_documents WHERE id NOT IN (SELECT id FROM doc_batches)
+"""

@@ -11,6 +11,7 @@ from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators import windows as W
 from pulsegrid.operators.baseline import history_range
 from pulsegrid.plans import inputs
+from pulsegrid.plans.samples import CLEAN_SAMPLES_SQL
 from pulsegrid.schemas import K6, STAT_COLUMNS, WINDOW_HISTORY_COLUMNS
 
 OBSERVED_STATS = ["n_samples", "min", "avg", "max"]
@@ -76,3 +77,72 @@ def batch_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = dense(spark, tables_dir).drop("source_files").withColumn("origin", F.lit("current"))
     cols = ["origin"] + K6 + ["win_start", "win_end", "date", "n_samples"] + STAT_COLUMNS + ["trend"]
     return hist.unionByName(cur, allowMissingColumns=True).select(*cols)
+
+
+def interpolated_quantile_sql(col: str, q: float) -> str:
+    """DuckDB expression of x[lo] + (h - lo)(x[hi] - x[lo]) with h = q (n - 1) over sorted values."""
+    xs = f"list_sort(list({col}))"
+    h = f"({q} * (count({col}) - 1))"
+    lo = f"CAST(floor({h}) AS BIGINT) + 1"
+    hi = f"CAST(ceil({h}) AS BIGINT) + 1"
+    return (f"CASE WHEN floor({h}) = ceil({h}) THEN {xs}[{lo}] "
+            f"ELSE {xs}[{lo}] + ({h} - floor({h})) * ({xs}[{hi}] - {xs}[{lo}]) END")
+
+
+def _series_sql(clean_sql: str) -> str:
+    return (f"series AS (SELECT * FROM ({clean_sql}) c WHERE service IS NOT NULL AND environment IS NOT NULL "
+            "AND region IS NOT NULL AND metric_name IS NOT NULL AND unit IS NOT NULL)")
+
+
+def _observed_sql(clean_sql: str) -> str:
+    return f"""{_series_sql(clean_sql)},
+observed AS (
+  SELECT service, environment, region, metric_name, unit, labels,
+         date_trunc('hour', timestamp) AS win_start, count(*) AS n_samples,
+         min(metric_value) AS min, avg(metric_value) AS avg, max(metric_value) AS max,
+         {interpolated_quantile_sql("metric_value", 0.5)} AS p50,
+         {interpolated_quantile_sql("metric_value", 0.95)} AS p95,
+         stddev_samp(metric_value) AS volatility
+  FROM series GROUP BY ALL)"""
+
+
+def _dense_sql(clean_sql: str) -> str:
+    return f"""{_observed_sql(clean_sql)},
+bounds AS (
+  SELECT service, environment, region, metric_name, unit, labels, min(win_start) AS lo, max(win_start) AS hi
+  FROM observed GROUP BY ALL),
+spans AS (
+  SELECT service, environment, region, metric_name, unit, labels,
+         unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS win_start
+  FROM bounds),
+dense AS (
+  SELECT s.service, s.environment, s.region, s.metric_name, s.unit, s.labels, s.win_start,
+         s.win_start + INTERVAL 1 HOUR AS win_end, CAST(s.win_start AS DATE) AS date,
+         coalesce(o.n_samples, 0) AS n_samples, o.min, o.avg, o.max, o.p50, o.p95, o.volatility
+  FROM spans s LEFT JOIN observed o USING (service, environment, region, metric_name, unit, labels, win_start)),
+trended AS (
+  SELECT *, CASE WHEN lag(avg) OVER w IS NULL OR avg IS NULL OR isnan(avg - lag(avg) OVER w) THEN 'flat'
+                 WHEN avg - lag(avg) OVER w > 0 THEN 'up'
+                 WHEN avg - lag(avg) OVER w < 0 THEN 'down' ELSE 'flat' END AS trend
+  FROM dense WINDOW w AS (PARTITION BY service, environment, region, metric_name, unit, labels ORDER BY win_start))"""
+
+
+def window_sql(clean_sql: str, body: str, level: str = "observed") -> str:
+    """A DuckDB statement over the observed or dense (trended) window CTEs."""
+    ctes = _observed_sql(clean_sql) if level == "observed" else _dense_sql(clean_sql)
+    return f"WITH {ctes}\n{body}"
+
+
+# DuckDB statements of the hourly window tables.
+WINDOW_STATS_SQL = window_sql(CLEAN_SAMPLES_SQL, """
+SELECT service, environment, region, metric_name, unit, labels, win_start,
+       win_start + INTERVAL 1 HOUR AS win_end, CAST(win_start AS DATE) AS date, n_samples, min, avg, max
+FROM observed""")
+WINDOW_PERCENTILES_SQL = window_sql(CLEAN_SAMPLES_SQL, """
+SELECT service, environment, region, metric_name, unit, labels, win_start, p50, p95 FROM observed""")
+GAP_FILL_SQL = window_sql(CLEAN_SAMPLES_SQL, """
+SELECT service, environment, region, metric_name, unit, labels, win_start, win_end, date, n_samples,
+       min, avg, max, p50, p95, volatility FROM trended""", level="dense")
+WINDOW_TREND_SQL = window_sql(CLEAN_SAMPLES_SQL, """
+SELECT service, environment, region, metric_name, unit, labels, win_start, avg, trend FROM trended""",
+                              level="dense")
