@@ -19,19 +19,12 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def parse_timestamp(text: Column) -> Column:
     """UTC instant of an ISO-8601 text, or NULL when the text is not accepted.
 
-    No zone means UTC; offsets are applied; impossible calendar dates and times
-    (Feb 30, month 13, hour 24) are NULL. Fractions keep microsecond precision.
+    The regular expression fixes the accepted shape; Spark's ISO cast then
+    applies the offset (no zone means the session zone, UTC), rejects
+    impossible calendar dates and times (Feb 30, month 13, hour 24) and keeps
+    microsecond precision.
     """
-    accepted = text.rlike(TIMESTAMP_PATTERN)
-    fraction = F.rpad(F.substring(F.regexp_extract(text, TIMESTAMP_PATTERN, 3), 1, 6), 6, "0")
-    zone = F.regexp_extract(text, TIMESTAMP_PATTERN, 4)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(
-        F.regexp_extract(text, TIMESTAMP_PATTERN, 1), F.lit(" "),
-        F.regexp_extract(text, TIMESTAMP_PATTERN, 2), F.lit("."), fraction, offset,
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(accepted, parsed)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(text))
 
 
 def parse_value(text: Column) -> Column:
