@@ -50,9 +50,16 @@ def read_csv_samples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_parsed(raw: DataFrame) -> DataFrame:
-    """Raw rows with the parsed instant and value beside the text."""
-    return raw.withColumn("_ts", parse_timestamp(F.col("timestamp"))) \
-              .withColumn("_value", parse_value(F.col("metric_value")))
+    """Raw rows with the parsed instant and value beside the text.
+
+    The two parsed columns come out of a one-row ``inline``: filters on them
+    then stay above it, so each text is parsed once. Plain columns would let
+    the optimizer copy the parse expressions into the pushed-down NULL
+    filter and evaluate every regular expression twice per row.
+    """
+    parsed = F.struct(parse_timestamp(F.col("timestamp")).alias("_ts"),
+                      parse_value(F.col("metric_value")).alias("_value"))
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def to_clean(parsed: DataFrame) -> DataFrame:
