@@ -32,7 +32,16 @@ def embed_documents(spark: SparkSession, tables_dir: str, encoder: E.Encoder | N
 
 
 def embed_questions(spark: SparkSession, tables_dir: str, encoder: E.Encoder | None = None) -> DataFrame:
-    """Every non-blank question encoded with the documents' encoder."""
+    """Every non-blank question encoded with the documents' encoder.
+
+    Fails when the encoder's width differs from the stored document vectors.
+    """
+    encoder = encoder or E.HashingEncoder()
+    widths = inputs.documents(spark, tables_dir).agg(
+        F.min(F.size("embedding")).alias("lo"), F.max(F.size("embedding")).alias("hi")).first()
+    for width in {widths["lo"], widths["hi"]} - {None}:
+        if width != encoder.width:
+            raise ValueError(f"question encoder width {encoder.width} differs from document width {width}")
     return E.embed_questions(inputs.questions(spark, tables_dir), encoder)
 
 
