@@ -175,3 +175,9 @@ z AS (
 SELECT service, environment, region, metric_name, unit, labels, win_start, n_samples, avg, baseline_mean,
        baseline_std, raw_z AS zscore
 FROM z WHERE raw_z IS NOT NULL AND NOT isnan(raw_z) AND NOT isinf(raw_z) AND abs(raw_z) >= 2.0""")
+
+
+def anomaly_incidents(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Runs of consecutive flagged hours per series, with their peak and the flags raised."""
+    from pulsegrid.operators.incidents import incidents
+    return incidents(scored(spark, tables_dir, settings), settings)
