@@ -24,6 +24,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators import documents as Doc
@@ -32,7 +33,7 @@ from pulsegrid.operators import rollups as R
 from pulsegrid.operators import windows as W
 from pulsegrid.operators.backfill import score_by_day
 from pulsegrid.operators.detect import flagged
-from pulsegrid.schemas import DOCUMENT_COLUMNS, K6, RAW_SAMPLE_COLUMNS, RAW_SAMPLES, STAT_COLUMNS
+from pulsegrid.schemas import DOCUMENT_COLUMNS, K6, RAW_SAMPLE_COLUMNS, RAW_SAMPLES, STAT_COLUMNS, WINDOW_HISTORY
 from pulsegrid.session import ensure_utc, new_run_dir
 from pulsegrid.sources import documents as Docs
 from pulsegrid.sources import samples as S
@@ -158,14 +159,11 @@ class IncrementalIngestJob:
         self.collection.replace_dates(embedded)
 
     def windows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.windows_path, current_windows_schema(self.spark)).select(*DENSE_OUTPUT)
+        return read_or_empty(self.spark, self.windows_path, DAY_WINDOWS).select(*DENSE_OUTPUT)
 
 
-def current_windows_schema(spark: SparkSession):
-    from pyspark.sql.types import LongType, StructField, StructType
-    from pulsegrid.schemas import WINDOW_HISTORY
-    fields = [f for f in WINDOW_HISTORY.fields]
-    return StructType(fields + [StructField("n_samples", LongType())])
+# Stored per-day windows: the history columns plus the sample count.
+DAY_WINDOWS = StructType(list(WINDOW_HISTORY.fields) + [StructField("n_samples", LongType())])
 
 
 def streaming_window_stats(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
