@@ -148,7 +148,6 @@ class IncrementalIngestJob:
         overwrite_partitions(current, self.windows_path, "date")
         stored = W.nan_to_null(self.history.scan(), STAT_COLUMNS)
         scored = score_by_day(current.withColumn("source_files", F.lit("")), stored, self.rules, self.settings)
-        self.history.write(current, staged=True)
         events = flagged(scored).drop("source_files").join(
             W.observed_windows(samples, self.settings).select(*K6, "win_start", "source_files"),
             K6 + ["win_start"], "left")
@@ -156,7 +155,10 @@ class IncrementalIngestJob:
                                    Doc.summary_documents(R.daily_summaries(samples, self.settings)))
         docs = Doc.dedup_documents(docs)
         embedded = docs.join(E.embed_documents(docs, self.encoder), "id").select(*DOCUMENT_COLUMNS)
+        # The scores read the stored history, so the collection is written before
+        # the history partitions of these dates are replaced.
         self.collection.replace_dates(embedded)
+        self.history.write(current, staged=True)
 
     def windows(self) -> DataFrame:
         return read_or_empty(self.spark, self.windows_path, DAY_WINDOWS).select(*DENSE_OUTPUT)
