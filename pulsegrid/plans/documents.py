@@ -86,3 +86,12 @@ def metadata_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored document's metadata as one JSON object."""
     docs = inputs.documents(spark, tables_dir)
     return docs.select("id", Doc.metadata_json(docs).alias("metadata"))
+
+
+# DuckDB statement of the ISO time text of stored anomaly documents.
+ISO_TIME_TEXT_SQL = """
+SELECT id, strftime(timezone('UTC', win_start), '%Y-%m-%dT%H:%M:%S+00:00') AS win_start_text,
+       strftime(timezone('UTC', win_end), '%Y-%m-%dT%H:%M:%S+00:00') AS win_end_text,
+       strftime(date, '%Y-%m-%d') AS date_text
+FROM metric_documents WHERE type = 'anomaly'
+"""

@@ -114,3 +114,21 @@ SELECT timestamp, date, service, environment, region, metric_name, metric_value,
        CASE WHEN ts IS NULL THEN 'timestamp' ELSE 'metric_value' END AS reason
 FROM parsed WHERE ts IS NULL OR v IS NULL
 """
+
+
+PARSE_VALUE_SQL = r"""
+SELECT metric_value AS value_text,
+       CASE WHEN metric_value = 'inf' THEN 'inf'::DOUBLE WHEN metric_value = '-inf' THEN '-inf'::DOUBLE
+            WHEN regexp_full_match(metric_value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+              THEN try_cast(metric_value AS DOUBLE) END AS value,
+       count(*) AS rows
+FROM metric_samples GROUP BY metric_value
+"""
+
+FILL_LABELS_SQL = f"SELECT labels, count(*) AS rows FROM ({CLEAN_SAMPLES_SQL}) GROUP BY labels"
+
+ADD_PROVENANCE_SQL = (f"SELECT coalesce(source_csv, 'metric_samples.parquet') AS provenance, count(*) AS rows "
+                      f"FROM ({CLEAN_SAMPLES_SQL}) GROUP BY ALL")
+
+DROP_NULL_KEYS_SQL = (f"SELECT * FROM ({CLEAN_SAMPLES_SQL}) WHERE service IS NOT NULL AND environment IS NOT NULL "
+                      "AND region IS NOT NULL AND metric_name IS NOT NULL AND unit IS NOT NULL")

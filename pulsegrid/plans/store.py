@@ -96,3 +96,5 @@ UNION ALL BY NAME SELECT * FROM latest
 DOCUMENT_DELETE_SQL = """
 SELECT * FROM metric_documents WHERE id NOT IN (SELECT id FROM doc_batches)
 """
+
+DOCUMENT_SCAN_SQL = "SELECT * FROM metric_documents"

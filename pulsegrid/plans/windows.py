@@ -146,3 +146,15 @@ SELECT service, environment, region, metric_name, unit, labels, win_start, win_e
 WINDOW_TREND_SQL = window_sql(CLEAN_SAMPLES_SQL, """
 SELECT service, environment, region, metric_name, unit, labels, win_start, avg, trend FROM trended""",
                               level="dense")
+
+WINDOW_VOLATILITY_SQL = window_sql(CLEAN_SAMPLES_SQL, """
+SELECT service, environment, region, metric_name, unit, labels, win_start, volatility FROM observed""")
+
+HISTORY_SCAN_SQL = """
+SELECT service, environment, region, metric_name, unit, labels, win_start, win_end, date,
+       CASE WHEN NOT isnan(min) THEN min END AS min, CASE WHEN NOT isnan(avg) THEN avg END AS avg,
+       CASE WHEN NOT isnan(max) THEN max END AS max, CASE WHEN NOT isnan(p50) THEN p50 END AS p50,
+       CASE WHEN NOT isnan(p95) THEN p95 END AS p95, CASE WHEN NOT isnan(volatility) THEN volatility END AS volatility,
+       trend
+FROM window_history WHERE date >= DATE '2026-05-04' - INTERVAL 28 DAY AND date < DATE '2026-05-04'
+"""

@@ -7,13 +7,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pulsegrid.plans import daily, detection, samples, search, store, windows
+from pulsegrid.plans import daily, detection, documents, samples, search, store, windows
 
 TABLES = ["metric_samples", "window_history", "slo_rules", "metric_documents", "doc_batches", "questions"]
 
 CASES = [
     (samples.clean_samples, samples.CLEAN_SAMPLES_SQL),
     (samples.sample_quarantine, samples.SAMPLE_QUARANTINE_SQL),
+    (samples.parse_value, samples.PARSE_VALUE_SQL),
+    (samples.fill_labels, samples.FILL_LABELS_SQL),
+    (samples.add_provenance, samples.ADD_PROVENANCE_SQL),
+    (samples.drop_null_keys, samples.DROP_NULL_KEYS_SQL),
+    (windows.window_volatility, windows.WINDOW_VOLATILITY_SQL),
+    (windows.history_scan, windows.HISTORY_SCAN_SQL),
+    (documents.iso_time_text, documents.ISO_TIME_TEXT_SQL),
+    (store.document_scan, store.DOCUMENT_SCAN_SQL),
     (windows.window_stats, windows.WINDOW_STATS_SQL),
     (windows.window_percentiles, windows.WINDOW_PERCENTILES_SQL),
     (detection.baseline_stats, detection.BASELINE_STATS_SQL),
