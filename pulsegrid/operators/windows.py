@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators.quantiles import HELPER_COLUMNS, exact_quantile_columns, quantile_aggs
-from pulsegrid.schemas import K4, K6, STAT_COLUMNS
+from pulsegrid.schemas import K6, STAT_COLUMNS
 
 OBSERVED_COLUMNS = K6 + ["win_start", "win_end", "date", "n_samples", "min", "avg", "max",
                          "p50", "p95", "volatility", "source_files"]
@@ -83,16 +83,15 @@ def dense_windows(observed: DataFrame, settings: Settings = DEFAULT,
     and the trend compares with ``lag`` only when the previous observed window
     is exactly one step earlier (after a gap both rows are flat).
 
-    The input is first clustered by deployment (service, environment, region,
-    metric_name) so that every later per-series or per-deployment step
-    (baseline join, level shift) reuses this one exchange.
-    With ``restart_each_day`` series are cut at UTC midnight: each day fills
-    only between its own first and last window, and trend starts flat.
+    The window is partitioned by series, whose row count is bounded by its
+    number of windows, so no series can overload a task however skewed the
+    samples are. With ``restart_each_day`` series are cut at UTC midnight: each
+    day fills only between its own first and last window, and trend starts flat.
     """
     step = window_length(settings)
     keys = K6 + (["date"] if restart_each_day else [])
     w = Window.partitionBy(*keys).orderBy("win_start")
-    clustered = observed.repartition(*K4)
+    clustered = observed
     nxt = F.lead("win_start").over(w)
     prev_start = F.lag("win_start").over(w)
     prev_avg = F.lag("avg").over(w)
