@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from pulsegrid.operators.search import nearest_documents
+from pulsegrid.session import new_run_dir
 
 
 def hyperplanes(width: int, tables: int, bits: int, seed: int) -> np.ndarray:
@@ -74,9 +75,16 @@ def approximate_nearest(documents: DataFrame, questions: DataFrame, k: int = 10,
               .select("query_id", "id", squared_distance("q_vec", "d_vec").alias("distance")))
     w = Window.partitionBy("query_id").orderBy("distance", "id")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # The ranked candidates are stored once: the shortfall check and the
+    # result read them back instead of recomputing the joins.
+    stored_at = new_run_dir(spark, "lsh-candidates")
+    ranked.select("query_id", "rank", "id", "distance").write.parquet(stored_at)
+    ranked = spark.read.parquet(stored_at)
     wanted = min(k, documents.count())
-    enough = (ranked.groupBy("query_id").count().where(F.col("count") >= wanted).select("query_id"))
+    enough = ranked.groupBy("query_id").count().where(F.col("count") >= wanted).select("query_id")
     approx = ranked.join(enough, "query_id", "left_semi")
     short = qs.join(enough, "query_id", "left_anti")
+    if short.isEmpty():
+        return approx
     exact = nearest_documents(documents, short, k, use_filters=False)
-    return approx.select("query_id", "rank", "id", "distance").unionByName(exact)
+    return approx.unionByName(exact)
