@@ -116,7 +116,8 @@ def answers_once(prompts: DataFrame, generator: Generator, store_path: str) -> D
         stored = spark.createDataFrame([], ANSWERS)
     missing = keyed.join(stored.select("query_id", "prompt_hash"), ["query_id", "prompt_hash"], "left_anti")
     generate_answers(missing, generator).write.mode("append").parquet(store_path)
-    fresh = spark.read.schema(ANSWERS).parquet(store_path)
+    # Two runs racing on one prompt may both store it; either answer serves.
+    fresh = spark.read.schema(ANSWERS).parquet(store_path).dropDuplicates(["query_id", "prompt_hash"])
     return keyed.join(fresh, ["query_id", "prompt_hash"], "left").select("query_id", "answer")
 
 
