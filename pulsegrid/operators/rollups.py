@@ -85,5 +85,9 @@ def first_variant(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def daily_summaries(samples: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per date and deployment with statistics, comparisons and provenance."""
-    daily = with_daily_comparisons(daily_rollup(samples, settings), settings)
-    return first_variant(daily, ["date"] + K4)
+    return summaries_from_rollup(daily_rollup(samples, settings), settings)
+
+
+def summaries_from_rollup(rollup: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily summary rows from a daily rollup: comparisons, then one variant per deployment."""
+    return first_variant(with_daily_comparisons(rollup, settings), ["date"] + K4)

@@ -128,3 +128,43 @@ def windows_from_samples(samples: DataFrame, settings: Settings = DEFAULT,
 def nan_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Older writers stored NaN for missing statistics; read them as NULL."""
     return df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in columns})
+
+
+def hourly_and_daily(samples: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Observed windows and daily rollups from one scan and one exchange of the samples.
+
+    One aggregation over two grouping sets (series x window, series x day)
+    computes both grains and is written once below the shared folder; both
+    results read that table. (Left lazy, the optimizer would push each grain's
+    filter into the grouping sets and scan the samples twice.)
+    """
+    from pulsegrid.session import new_run_dir
+
+    spark = samples.sparkSession
+    v = F.col("metric_value")
+    keyed = samples.select(*K6, "metric_value", "source_csv",
+                           window_start(F.col("timestamp"), settings).alias("win_start"),
+                           F.to_date("timestamp").alias("date"))
+    agg = keyed.groupingSets([[*K6, "win_start"], [*K6, "date"]], *K6, "win_start", "date").agg(
+        F.grouping("date").alias("hourly"),
+        F.count(F.lit(1)).alias("n_samples"),
+        F.min(v).alias("min"),
+        F.avg(v).alias("avg"),
+        F.max(v).alias("max"),
+        F.stddev_samp(v).alias("volatility"),
+        source_files().alias("source_files"),
+        *quantile_aggs("metric_value"),
+    )
+    both = agg.select(*K6, "win_start", "date", "hourly", "n_samples", "min", "avg", "max",
+                      *exact_quantile_columns(F.col("n_samples")), "volatility", "source_files")
+    stored_at = new_run_dir(spark, "hourly-daily")
+    both.write.partitionBy("hourly").parquet(stored_at)
+    stored = spark.read.parquet(stored_at)
+    hourly = stored.where(F.col("hourly") == 1).select(
+        *K6, "win_start", (F.col("win_start") + window_length(settings)).alias("win_end"),
+        F.to_date("win_start").alias("date"), "n_samples", "min", "avg", "max", "p50", "p95",
+        "volatility", "source_files")
+    daily = stored.where(F.col("hourly") == 0).select(
+        "date", *K6, "n_samples", F.col("avg").alias("mean"), "p50", "p95", "max",
+        F.col("source_files").alias("source_csv"))
+    return hourly, daily

@@ -9,7 +9,9 @@ from pulsegrid.functions.text import date_text, iso_time
 from pulsegrid.operators import documents as Doc
 from pulsegrid.operators import detect as D
 from pulsegrid.plans import daily, inputs
-from pulsegrid.plans.detection import scored
+from pulsegrid.operators import rollups as R
+from pulsegrid.operators import windows as W
+from pulsegrid.plans.detection import history_baseline, scored
 from pulsegrid.schemas import K4, K6
 
 
@@ -64,7 +66,12 @@ def summary_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Doc.union_documents(anomaly_docs(spark, tables_dir), summary_docs(spark, tables_dir))
+    """Both document types from one scan of the samples (hourly and daily grains together)."""
+    hourly, rollup = W.hourly_and_daily(inputs.series_samples(spark, tables_dir))
+    scored_windows = D.score_windows(W.dense_windows(hourly), history_baseline(spark, tables_dir),
+                                     inputs.slo_rules(spark, tables_dir))
+    return Doc.union_documents(Doc.anomaly_documents(D.flagged(scored_windows)),
+                               Doc.summary_documents(R.summaries_from_rollup(rollup)))
 
 
 def document_union(spark: SparkSession, tables_dir: str) -> DataFrame:
