@@ -40,3 +40,22 @@ def test_export_file_filter_reaches_the_scan(spark, sf001):
     from pulsegrid.plans import inputs
     df = inputs.series_samples(spark, sf001).where(F.col("source_csv") == "metrics_2026-05-20.csv")
     assert "EqualTo(source_csv,metrics_2026-05-20.csv)" in plan_text(df)
+
+
+def test_approximate_percentiles_respect_rank_bounds(spark, sf001):
+    from pulsegrid.plans import inputs
+    from pulsegrid.operators.windows import window_start
+    from pulsegrid.schemas import K6
+    approx = windows.approximate_window_percentiles(spark, sf001)
+    values = inputs.series_samples(spark, sf001).select(
+        *K6, window_start(F.col("timestamp")).alias("win_start"), "metric_value")
+    joined = values.join(approx, K6 + ["win_start"])
+    for q, col in [(0.5, "p50"), (0.95, "p95")]:
+        ranks = joined.groupBy(*K6, "win_start", "n_samples", col).agg(
+            F.count(F.when(F.col("metric_value") <= F.col(col), 1)).alias("le"),
+            F.count(F.when(F.col("metric_value") < F.col(col), 1)).alias("lt"),
+            F.count(F.when(F.col("metric_value") == F.col(col), 1)).alias("eq"))
+        bad = ranks.where((F.col("eq") == 0)
+                          | (F.col("le") < F.floor(F.lit(q - 0.01) * F.col("n_samples")))
+                          | (F.col("lt") > F.ceil(F.lit(q + 0.01) * F.col("n_samples"))))
+        assert bad.count() == 0, col
