@@ -158,7 +158,7 @@ def hourly_and_daily(samples: DataFrame, settings: Settings = DEFAULT) -> tuple[
                       *exact_quantile_columns(F.col("n_samples")), "volatility", "source_files")
     stored_at = new_run_dir(spark, "hourly-daily")
     both.write.partitionBy("hourly").parquet(stored_at)
-    stored = spark.read.parquet(stored_at)
+    stored = spark.read.schema(both.schema).parquet(stored_at)
     hourly = stored.where(F.col("hourly") == 1).select(
         *K6, "win_start", (F.col("win_start") + window_length(settings)).alias("win_end"),
         F.to_date("win_start").alias("date"), "n_samples", "min", "avg", "max", "p50", "p95",
