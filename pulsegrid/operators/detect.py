@@ -121,3 +121,17 @@ def any_flag() -> Column:
 def flagged(scored: DataFrame) -> DataFrame:
     """Windows that raised at least one flag: the anomaly events."""
     return scored.where(any_flag())
+
+
+def slo_compliance(windows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per UTC day and deployment with an objective: observed windows, breaches and compliance.
+
+    Only windows holding samples count; unit and labels variants of a
+    deployment are counted together. compliance = 1 - breached / observed.
+    """
+    looked = slo_lookup(windows.where(F.col("n_samples") > 0), rules).where(F.col("target").isNotNull())
+    breached = slo_breach_flag(F.col("field"), F.col("op"), F.col("target"))
+    out = looked.groupBy("date", *K4, "field", "op", "target").agg(
+        F.count(F.lit(1)).alias("observed_windows"),
+        F.count(F.when(breached, 1)).alias("breached_windows"))
+    return out.withColumn("compliance", 1 - F.col("breached_windows") / F.col("observed_windows"))

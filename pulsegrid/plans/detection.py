@@ -181,3 +181,26 @@ def anomaly_incidents(spark: SparkSession, tables_dir: str, settings: Settings =
     """Runs of consecutive flagged hours per series, with their peak and the flags raised."""
     from pulsegrid.operators.incidents import incidents
     return incidents(scored(spark, tables_dir, settings), settings)
+
+
+def slo_compliance(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily share of observed hours meeting each deployment's service level objective."""
+    return D.slo_compliance(observed(spark, tables_dir, settings), inputs.slo_rules(spark, tables_dir))
+
+
+# DuckDB statement of the daily SLO compliance.
+SLO_COMPLIANCE_SQL = window_sql(CLEAN_SAMPLES_SQL, """,
+rules AS (SELECT service, metric_name, field, op, target FROM slo_rules),
+checked AS (
+  SELECT o.*, CAST(o.win_start AS DATE) AS date, r.field, r.op, r.target,
+         CASE coalesce(r.field, 'p95') WHEN 'min' THEN o.min WHEN 'avg' THEN o.avg WHEN 'max' THEN o.max
+              WHEN 'p50' THEN o.p50 WHEN 'p95' THEN o.p95 WHEN 'volatility' THEN o.volatility END AS actual
+  FROM observed o JOIN rules r USING (service, metric_name) WHERE r.target IS NOT NULL)
+SELECT date, service, environment, region, metric_name, field, op, target, count(*) AS observed_windows,
+       count(*) FILTER (WHERE actual IS NOT NULL AND NOT isnan(actual) AND CASE coalesce(op, '<=')
+                          WHEN '<=' THEN actual > target WHEN '>=' THEN actual < target ELSE false END)
+         AS breached_windows,
+       1 - count(*) FILTER (WHERE actual IS NOT NULL AND NOT isnan(actual) AND CASE coalesce(op, '<=')
+                          WHEN '<=' THEN actual > target WHEN '>=' THEN actual < target ELSE false END) / count(*)
+         AS compliance
+FROM checked GROUP BY ALL""")

@@ -27,6 +27,7 @@ CASES = [
     (detection.baseline_stats, detection.BASELINE_STATS_SQL),
     (detection.scored_windows, detection.SCORED_WINDOWS_SQL),
     (detection.service_hour_anomalies, detection.SERVICE_HOUR_ANOMALIES_SQL),
+    (detection.slo_compliance, detection.SLO_COMPLIANCE_SQL),
     (daily.daily_rollup, daily.DAILY_ROLLUP_SQL),
     (daily.daily_summaries, daily.DAILY_SUMMARIES_SQL),
     (store.duplicate_id_check, store.DUPLICATE_ID_CHECK_SQL),
