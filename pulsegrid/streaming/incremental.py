@@ -141,24 +141,22 @@ class IncrementalIngestJob:
         if not dates:
             return
         samples = self.arrivals.clean_of_dates(dates)
-        windows = W.windows_from_samples(samples, self.settings, restart_each_day=True)
+        hourly, rollup = W.hourly_and_daily(samples, self.settings)
+        windows = W.dense_windows(hourly, self.settings, restart_each_day=True)
         staging = new_run_dir(self.spark, "windows-staging")
-        windows.select(*DENSE_OUTPUT).write.parquet(staging)
+        windows.select(*DENSE_OUTPUT, "source_files").write.parquet(staging)
         current = self.spark.read.parquet(staging)
-        overwrite_partitions(current, self.windows_path, "date")
+        overwrite_partitions(current.drop("source_files"), self.windows_path, "date")
         stored = W.nan_to_null(self.history.scan(), STAT_COLUMNS)
-        scored = score_by_day(current.withColumn("source_files", F.lit("")), stored, self.rules, self.settings)
-        events = flagged(scored).drop("source_files").join(
-            W.observed_windows(samples, self.settings).select(*K6, "win_start", "source_files"),
-            K6 + ["win_start"], "left")
-        docs = Doc.union_documents(Doc.anomaly_documents(events),
-                                   Doc.summary_documents(R.daily_summaries(samples, self.settings)))
+        scored = score_by_day(current, stored, self.rules, self.settings)
+        docs = Doc.union_documents(Doc.anomaly_documents(flagged(scored)),
+                                   Doc.summary_documents(R.summaries_from_rollup(rollup, self.settings)))
         docs = Doc.dedup_documents(docs)
         embedded = docs.join(E.embed_documents(docs, self.encoder), "id").select(*DOCUMENT_COLUMNS)
         # The scores read the stored history, so the collection is written before
         # the history partitions of these dates are replaced.
         self.collection.replace_dates(embedded)
-        self.history.write(current, staged=True)
+        self.history.write(current.drop("source_files"), staged=True)
 
     def windows(self) -> DataFrame:
         return read_or_empty(self.spark, self.windows_path, DAY_WINDOWS).select(*DENSE_OUTPUT)
