@@ -118,3 +118,12 @@ DAILY_ROLLUP_SQL = _daily_sql("""SELECT date, service, environment, region, metr
 DAILY_SUMMARIES_SQL = _daily_sql("""SELECT date, service, environment, region, metric_name, unit, labels,
        n_samples, mean, p50, p95, max, d1_pct, d7_pct, trend, roll_mean, roll_std, zscore_28d, source_csv
 FROM dedup""")
+
+_DAILY_KEY_SQL = "date, service, environment, region, metric_name, unit, labels"
+DAY_OVER_DAY_SQL = _daily_sql(f"SELECT {_DAILY_KEY_SQL}, mean, d1_pct FROM compared")
+WEEK_OVER_WEEK_SQL = _daily_sql(f"SELECT {_DAILY_KEY_SQL}, mean, d7_pct FROM compared")
+DAILY_TREND_SQL = _daily_sql(f"SELECT {_DAILY_KEY_SQL}, trend FROM compared")
+ROLLING_STATS_SQL = _daily_sql(f"SELECT {_DAILY_KEY_SQL}, roll_mean, roll_std FROM compared")
+ROLLING_ZSCORE_SQL = _daily_sql(f"SELECT {_DAILY_KEY_SQL}, zscore_28d FROM compared")
+DAILY_DEDUP_SQL = _daily_sql(f"""SELECT {_DAILY_KEY_SQL}, mean, p50, p95, max, d1_pct, d7_pct, trend, zscore_28d
+FROM dedup""")

@@ -204,3 +204,25 @@ SELECT date, service, environment, region, metric_name, field, op, target, count
                           WHEN '<=' THEN actual > target WHEN '>=' THEN actual < target ELSE false END) / count(*)
          AS compliance
 FROM checked GROUP BY ALL""")
+
+
+def _scored_sql(select: str) -> str:
+    return window_sql(CLEAN_SAMPLES_SQL, _SCORED_BODY + select, level="dense")
+
+
+_KEY_SQL = "service, environment, region, metric_name, unit, labels, win_start"
+
+# DuckDB statements of the single-rule views of the scored windows.
+BASELINE_JOIN_SQL = _scored_sql(f"SELECT {_KEY_SQL}, avg, baseline_mean, baseline_std FROM scored")
+WINDOW_ZSCORE_SQL = _scored_sql(f"SELECT {_KEY_SQL}, zscore FROM scored")
+SPIKE_FLAG_SQL = _scored_sql(f"SELECT {_KEY_SQL}, zscore, is_anomaly FROM scored")
+SATURATION_FLAG_SQL = _scored_sql(f"SELECT {_KEY_SQL}, p95, is_sustained FROM scored")
+LEVEL_SHIFT_FLAG_SQL = _scored_sql(f"SELECT {_KEY_SQL}, is_level_shift FROM scored")
+SLO_BREACH_FLAG_SQL = _scored_sql(f"SELECT {_KEY_SQL}, slo_breached FROM scored")
+SLO_LOOKUP_SQL = window_sql(CLEAN_SAMPLES_SQL, f"""
+SELECT t.service, t.environment, t.region, t.metric_name, t.unit, t.labels, t.win_start,
+       r.field, r.op, r.target, r.unit AS rule_unit
+FROM trended t LEFT JOIN slo_rules r USING (service, metric_name)""", level="dense")
+EVENT_FILTER_SQL = _scored_sql(f"""SELECT {_KEY_SQL}, win_end, date, avg, p95, max, volatility, trend, zscore,
+       is_anomaly, is_sustained, is_level_shift, slo_breached
+FROM scored WHERE is_anomaly OR is_sustained OR is_level_shift OR slo_breached""")

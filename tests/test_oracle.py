@@ -30,6 +30,14 @@ CASES = [
     (detection.slo_compliance, detection.SLO_COMPLIANCE_SQL),
     (daily.daily_rollup, daily.DAILY_ROLLUP_SQL),
     (daily.daily_summaries, daily.DAILY_SUMMARIES_SQL),
+    (daily.day_over_day, daily.DAY_OVER_DAY_SQL),
+    (daily.week_over_week, daily.WEEK_OVER_WEEK_SQL),
+    (daily.daily_trend, daily.DAILY_TREND_SQL),
+    (daily.rolling_stats, daily.ROLLING_STATS_SQL),
+    (daily.rolling_zscore, daily.ROLLING_ZSCORE_SQL),
+    (daily.daily_dedup, daily.DAILY_DEDUP_SQL),
+    (detection.event_filter, detection.EVENT_FILTER_SQL),
+    (detection.slo_lookup, detection.SLO_LOOKUP_SQL),
     (store.duplicate_id_check, store.DUPLICATE_ID_CHECK_SQL),
     (store.document_upsert, store.DOCUMENT_UPSERT_SQL),
     (store.replace_dates, store.REPLACE_DATES_SQL),
