@@ -72,8 +72,8 @@ def labels_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.select("labels").distinct().select("labels", render_labels(F.col("labels")).alias("labels_text"))
 
 
-# DuckDB statement of the cleaning rules, an independent check of clean_samples.
-CLEAN_SAMPLES_SQL = r"""
+# DuckDB statement of the parsing rules: every raw row with its parsed instant (ts) and value (v).
+PARSED_SAMPLES_SQL = r"""
 WITH parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match(timestamp, '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
@@ -90,11 +90,32 @@ WITH parsed AS (
            THEN try_cast(metric_value AS DOUBLE) END AS v
   FROM metric_samples
 )
+"""
+
+# DuckDB statement of the cleaning rules, an independent check of clean_samples.
+CLEAN_SAMPLES_SQL = PARSED_SAMPLES_SQL + """
 SELECT ts AS timestamp, CAST(ts AS DATE) AS date, service, environment, region, metric_name,
        v AS metric_value, unit, coalesce(labels, '') AS labels, source_csv
 FROM parsed WHERE ts IS NOT NULL AND v IS NOT NULL
 """
 
+PARSE_TIMESTAMP_SQL = PARSED_SAMPLES_SQL + """
+SELECT timestamp AS timestamp_text, any_value(ts) AS parsed, count(*) AS rows FROM parsed GROUP BY timestamp
+"""
+
+DERIVE_DATE_SQL = PARSED_SAMPLES_SQL + """
+SELECT date AS raw_date, CAST(ts AS DATE) AS date, count(*) AS rows,
+       coalesce(date = strftime(CAST(ts AS DATE), '%Y-%m-%d'), false) AS agrees
+FROM parsed WHERE ts IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+"""
+
+LABELS_TEXT_SQL = PARSED_SAMPLES_SQL + r"""
+SELECT labels, CASE WHEN regexp_full_match(labels,
+         '[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')
+       THEN 'none' ELSE labels END AS labels_text
+FROM (SELECT DISTINCT coalesce(labels, '') AS labels FROM parsed WHERE ts IS NOT NULL AND v IS NOT NULL)
+"""
+
 SAMPLE_QUARANTINE_SQL = r"""
 WITH parsed AS (
   SELECT *,

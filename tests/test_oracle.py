@@ -15,6 +15,9 @@ CASES = [
     (samples.clean_samples, samples.CLEAN_SAMPLES_SQL),
     (samples.sample_quarantine, samples.SAMPLE_QUARANTINE_SQL),
     (samples.parse_value, samples.PARSE_VALUE_SQL),
+    (samples.parse_timestamp, samples.PARSE_TIMESTAMP_SQL),
+    (samples.derive_date, samples.DERIVE_DATE_SQL),
+    (samples.labels_text, samples.LABELS_TEXT_SQL),
     (samples.fill_labels, samples.FILL_LABELS_SQL),
     (samples.add_provenance, samples.ADD_PROVENANCE_SQL),
     (samples.drop_null_keys, samples.DROP_NULL_KEYS_SQL),
