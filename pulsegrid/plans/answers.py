@@ -9,7 +9,7 @@ from pulsegrid.operators import answer as A
 from pulsegrid.operators import search as Q
 from pulsegrid.plans import inputs
 from pulsegrid.plans.search import batch_hits, live_questions
-from pulsegrid.session import shared_dir
+from pulsegrid.session import new_run_dir, shared_dir
 
 
 def answer_store(spark: SparkSession, generator: A.Generator) -> str:
@@ -65,6 +65,11 @@ def answer_fallbacks(spark: SparkSession, tables_dir: str, use_model: bool = Tru
 
 def _answer_table(spark: SparkSession, tables_dir: str, hits: DataFrame,
                   generator: A.Generator) -> DataFrame:
+    # Hits are stored once so the sources, the prompts and the answers all see
+    # the same retrieval and the collection is searched once.
+    staged = new_run_dir(spark, "hits")
+    hits.write.parquet(staged)
+    hits = spark.read.schema(hits.schema).parquet(staged)
     live = live_questions(spark, tables_dir).select("query_id")
     ids = hits.groupBy("query_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda h: h["id"]).alias("source_ids"))
