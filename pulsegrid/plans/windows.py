@@ -94,11 +94,12 @@ def _series_sql(clean_sql: str) -> str:
             "AND region IS NOT NULL AND metric_name IS NOT NULL AND unit IS NOT NULL)")
 
 
-def _observed_sql(clean_sql: str) -> str:
+def _observed_sql(clean_sql: str, minutes: int = 60) -> str:
+    start = "date_trunc('hour', timestamp)" if minutes == 60 else f"time_bucket(INTERVAL {minutes} MINUTE, timestamp)"
     return f"""{_series_sql(clean_sql)},
 observed AS (
   SELECT service, environment, region, metric_name, unit, labels,
-         date_trunc('hour', timestamp) AS win_start, count(*) AS n_samples,
+         {start} AS win_start, count(*) AS n_samples,
          min(metric_value) AS min, avg(metric_value) AS avg, max(metric_value) AS max,
          {interpolated_quantile_sql("metric_value", 0.5)} AS p50,
          {interpolated_quantile_sql("metric_value", 0.95)} AS p95,
@@ -106,18 +107,18 @@ observed AS (
   FROM series GROUP BY ALL)"""
 
 
-def _dense_sql(clean_sql: str) -> str:
-    return f"""{_observed_sql(clean_sql)},
+def _dense_sql(clean_sql: str, minutes: int = 60) -> str:
+    return f"""{_observed_sql(clean_sql, minutes)},
 bounds AS (
   SELECT service, environment, region, metric_name, unit, labels, min(win_start) AS lo, max(win_start) AS hi
   FROM observed GROUP BY ALL),
 spans AS (
   SELECT service, environment, region, metric_name, unit, labels,
-         unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS win_start
+         unnest(generate_series(lo, hi, INTERVAL {minutes} MINUTE)) AS win_start
   FROM bounds),
 dense AS (
   SELECT s.service, s.environment, s.region, s.metric_name, s.unit, s.labels, s.win_start,
-         s.win_start + INTERVAL 1 HOUR AS win_end, CAST(s.win_start AS DATE) AS date,
+         s.win_start + INTERVAL {minutes} MINUTE AS win_end, CAST(s.win_start AS DATE) AS date,
          coalesce(o.n_samples, 0) AS n_samples, o.min, o.avg, o.max, o.p50, o.p95, o.volatility
   FROM spans s LEFT JOIN observed o USING (service, environment, region, metric_name, unit, labels, win_start)),
 trended AS (
@@ -127,9 +128,9 @@ trended AS (
   FROM dense WINDOW w AS (PARTITION BY service, environment, region, metric_name, unit, labels ORDER BY win_start))"""
 
 
-def window_sql(clean_sql: str, body: str, level: str = "observed") -> str:
+def window_sql(clean_sql: str, body: str, level: str = "observed", minutes: int = 60) -> str:
     """A DuckDB statement over the observed or dense (trended) window CTEs."""
-    ctes = _observed_sql(clean_sql) if level == "observed" else _dense_sql(clean_sql)
+    ctes = _observed_sql(clean_sql, minutes) if level == "observed" else _dense_sql(clean_sql, minutes)
     return f"WITH {ctes}\n{body}"
 
 
@@ -158,3 +159,7 @@ SELECT service, environment, region, metric_name, unit, labels, win_start, win_e
        trend
 FROM window_history WHERE date >= DATE '2026-05-04' - INTERVAL 28 DAY AND date < DATE '2026-05-04'
 """
+
+FIFTEEN_MINUTE_WINDOWS_SQL = window_sql(CLEAN_SAMPLES_SQL, """
+SELECT service, environment, region, metric_name, unit, labels, win_start, win_end, date, n_samples,
+       min, avg, max, p50, p95, volatility, trend FROM trended""", level="dense", minutes=15)
