@@ -28,6 +28,7 @@ CAPACITY = 4096
 END = 1
 #: Distinct words whose tokens a task remembers.
 REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 250
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -50,17 +51,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known: dict[bytes, bytes] = {}
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            texts = [(text or b"").split() for text in batch["text"].cast(pa.binary()).to_pylist()]
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            new = list(set().union(*texts).difference(known))
+            encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                words = (text or b"").split()
-                new = list(set(words).difference(known))
-                if new:
-                    if len(known) > REMEMBERED_WORDS:
-                        known.clear()
-                        new = list(set(words))
-                    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+            for doc_id, words in zip(batch["doc_id"].to_pylist(), texts):
                 ids = b"".join(map(known.__getitem__, words)) + end
                 rows += [(doc_id, k, k * capacity, len(part) // width, part)
                          for k, at in enumerate(range(0, len(ids), width * capacity))
