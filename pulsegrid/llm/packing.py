@@ -11,6 +11,7 @@ places by length and rank.
 from __future__ import annotations
 
 import os
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,17 @@ REMEMBERED_WORDS = 500_000
 TEXTS_AT_ONCE = 250
 
 
+_CLOSING = re.compile(rb"[.,](?<=[a-z][.,])(?=[ \n])")
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Parts of a text that are tokenised by themselves."""
+    if b"<|" in text:
+        # Special tokens are spelled in lower case only.
+        return text.split()
+    return _CLOSING.sub(rb" \g<0>", text.lower()).split()
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity`` tokens.
 
@@ -39,8 +51,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     Returns a row per piece: ``doc_id, piece`` (from 0)``, start`` (tokens of the document
     before it)``, length, ids`` (little-endian unsigned 32-bit numbers).
 
-    The tokenizer drops white space and never merges across it, so each different word is
-    tokenised once and remembered.
+    The tokenizer lower-cases, drops white space and merges neither across it nor between
+    a letter and a full stop or comma, so each different word is tokenised once and remembered.
     """
     width = 4
     end = np.array([END], "<u4").tobytes()
@@ -52,7 +64,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known: dict[bytes, bytes] = {}
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            texts = [(text or b"").split() for text in batch["text"].cast(pa.binary()).to_pylist()]
+            texts = [_words(text or b"") for text in batch["text"].cast(pa.binary()).to_pylist()]
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             new = list(set().union(*texts).difference(known))
