@@ -111,7 +111,7 @@ def measure(docs: DataFrame, model_file: str) -> DataFrame:
 def _within(name: str, low: bool, high: bool) -> Column:
     quartiles = F.col(f"{name}_quartiles")
     slack = F.greatest(REACH * (quartiles[1] - quartiles[0]), F.lit(LEAST[name]))
-    slack = slack * F.greatest(F.lit(1.0), F.sqrt(STEADY_WORDS / F.col("n_words")))
+    slack = slack * F.greatest(F.lit(1.0), F.sqrt(STEADY_WORDS / F.greatest("n_words", F.lit(1))))
     inside = F.lit(True)
     if low:
         inside &= F.col(name) >= quartiles[0] - slack
