@@ -42,7 +42,9 @@ def daily_rollup(samples: DataFrame, settings: Settings = DEFAULT, approximate:
 def relative_change(current: Column, earlier: Column) -> Column:
     """``current / earlier - 1``; no earlier row gives 0; a zero earlier value gives
     +-infinity by the sign of ``current`` (0 for 0); NaN gives 0."""
-    by_zero = (F.when(current > 0, F.lit(float("inf")))
+    # Spark orders NaN above every number, so it is told apart first.
+    by_zero = (F.when(F.isnan(current), F.lit(0.0))
+               .when(current > 0, F.lit(float("inf")))
                .when(current < 0, F.lit(float("-inf")))
                .otherwise(F.lit(0.0)))
     ratio = F.when(earlier == 0, by_zero).otherwise(current / earlier - 1)

@@ -94,9 +94,9 @@ lagged AS (
                ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)),
 compared AS (
   SELECT *,
-    CASE WHEN prev1 IS NULL THEN 0.0 WHEN prev1 = 0 THEN (CASE WHEN mean > 0 THEN 'inf'::DOUBLE WHEN mean < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
+    CASE WHEN prev1 IS NULL THEN 0.0 WHEN prev1 = 0 THEN (CASE WHEN isnan(mean) THEN 0.0 WHEN mean > 0 THEN 'inf'::DOUBLE WHEN mean < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
          WHEN isnan(mean / prev1 - 1) THEN 0.0 ELSE mean / prev1 - 1 END AS d1_pct,
-    CASE WHEN prev7 IS NULL THEN 0.0 WHEN prev7 = 0 THEN (CASE WHEN mean > 0 THEN 'inf'::DOUBLE WHEN mean < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
+    CASE WHEN prev7 IS NULL THEN 0.0 WHEN prev7 = 0 THEN (CASE WHEN isnan(mean) THEN 0.0 WHEN mean > 0 THEN 'inf'::DOUBLE WHEN mean < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
          WHEN isnan(mean / prev7 - 1) THEN 0.0 ELSE mean / prev7 - 1 END AS d7_pct,
     CASE WHEN prev1 IS NULL OR isnan(mean - prev1) THEN 'flat' WHEN mean - prev1 > 0 THEN 'up'
          WHEN mean - prev1 < 0 THEN 'down' ELSE 'flat' END AS trend,

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.plans import inputs
 from pulsegrid.plans.windows import dense
-from pulsegrid.schemas import DOCUMENT_COLUMNS
-from pulsegrid.session import new_run_dir
+from pulsegrid.schemas import DOCUMENT_COLUMNS, DOCUMENTS
+from pulsegrid.session import ensure_utc, new_run_dir
 from pulsegrid.sources import documents as Docs
 from pulsegrid.sources.history import HistoryStore
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.storage import read_or_empty
+from pulsegrid.sources.tables import read_table, table_path
 
 
 def document_store_copy(spark: SparkSession, tables_dir: str) -> Docs.DocumentStore:
@@ -25,8 +26,9 @@ def document_store_copy(spark: SparkSession, tables_dir: str) -> Docs.DocumentSt
 
 
 def document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored collection with its declared schema."""
-    return Docs.conform(inputs.documents(spark, tables_dir)).select(*DOCUMENT_COLUMNS)
+    """The stored collection with its declared schema; no rows when there is none yet."""
+    stored = read_or_empty(ensure_utc(spark), table_path(tables_dir, "metric_documents"), DOCUMENTS)
+    return Docs.conform(stored).select(*DOCUMENT_COLUMNS)
 
 
 def duplicate_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:
