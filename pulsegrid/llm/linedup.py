@@ -30,6 +30,10 @@ CELLS = 1 << 22
 _SLICES = 64
 #: Groups of words that travel together in the join.
 _BUCKETS = 1024
+#: Lines of one word that are compared in one piece of work, at most about twice as many.
+SLICE_LINES = 2048
+#: Words looked up in one step of the exact comparison.
+WORDS_AT_ONCE = 1 << 21
 
 POSTING = np.dtype([("word", "<u8"), ("line", "<u8"), ("parity", "<u8"), ("size", "<i4"), ("place", "<i4")])
 
@@ -121,8 +125,8 @@ def _postings(words: Words, ranks: np.ndarray, percent: int) -> np.ndarray:
     return out
 
 
-def _similar(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of lines that share a word of ``found`` and pass all filters.
+def _with_partner(found: np.ndarray, percent: int) -> np.ndarray:
+    """The postings that pass all filters together with another line's posting of the same word.
 
     Postings are sorted by word and size and compared at growing distance, so memory
     stays in proportion to the postings however many lines share a word.
@@ -130,27 +134,35 @@ def _similar(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     found = found[np.lexsort((found["line"], found["size"], found["word"]))]
     fresh = np.ones(len(found), bool)
     fresh[1:] = (found["word"][1:] != found["word"][:-1]) | (found["line"][1:] != found["line"][:-1])
-    word, line, parity, size, place = (found[name][fresh] for name in POSTING.names)
-    pairs = [(line[:0], line[:0])]
-    a, distance = np.arange(len(word)), 1
+    found = found[fresh]
+    word, _, parity, size, place = (found[name] for name in POSTING.names)
+    group = np.cumsum(np.concatenate((np.zeros(1, np.int64), word[1:] != word[:-1]))) if len(word) else word
+    met = np.zeros(len(found), bool)
+    a, distance = np.arange(len(found)), 1
     while len(a):
-        a = a[a + distance < len(word)]
+        a = a[a + distance < len(found)]
         b = a + distance
         near = (word[a] == word[b]) & (100 * size[a] >= percent * size[b])
         a, b = a[near], b[near]
-        total = size[a] + size[b]
-        overlap = -(-percent * total // (100 + percent))
-        ok = np.bitwise_count(parity[a] ^ parity[b]) <= total - 2 * overlap
-        ok &= np.minimum(size[a] - place[a], size[b] - place[b]) >= overlap
-        pairs.append((line[a[ok]], line[b[ok]]))
+        ok = _may_match(size[a], size[b], place[a], place[b], parity[a] ^ parity[b], percent)
+        met[a[ok]] = met[b[ok]] = True
         distance += 1
-    return tuple(np.concatenate(side) for side in zip(*pairs))
+        if distance & (distance - 1) == 0:
+            # Words all of whose lines have a partner need no more comparisons.
+            a = a[np.bincount(group, ~met)[group[a]] > 0]
+    return found[met]
 
 
-def _candidates(docs: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: names of lines that may be similar."""
-    ranks = word_ranks(docs)
+def _may_match(size_a, size_b, place_a, place_b, differing, percent: int) -> np.ndarray:
+    """Whether word sets of these sizes can be similar, given a shared word's places and the parities' difference."""
+    total = size_a + size_b
+    overlap = -(-percent * total // (100 + percent))
+    return (np.bitwise_count(differing) <= total - 2 * overlap) & (
+        np.minimum(size_a - place_a, size_b - place_b) >= overlap)
+
 
+def _meetings(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
+    """``word, name``: lines that may be similar to another one with the same rare word."""
     def spread(batches):
         for batch in batches:
             lines, _, _ = _split(batch["text"])
@@ -167,12 +179,12 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     def join(batches):
         held = [np.frombuffer(p, POSTING) for batch in batches for p in batch["postings"].to_pylist()]
         if held:
-            a, b = _similar(np.concatenate(held), percent)
-            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
+            found = _with_partner(np.concatenate(held), percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[name].copy().view(np.int64)) for name in ("word", "line")], names=["word", "name"])
 
     return (docs.select("text").mapInArrow(spread, "bucket int, postings binary")
-            .repartition("bucket").mapInArrow(join, "a bigint, b bigint")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .repartition("bucket").mapInArrow(join, "word bigint, name bigint"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -192,39 +204,120 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "doc_id bigint, line bigint, n_words bigint, name bigint")
 
 
-def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``name, words``: the whole word set of each wanted line (``name, doc_id, line``)."""
+def _word_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """``name, doc_id, line, words``: the whole word set of each wanted line (``name, doc_id, line``), rarest first."""
     by_doc = wanted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "name"))).alias("wanted"))
 
     def gather(batches):
         for batch in batches:
-            lines, row, number = _split(batch["text"])
+            lines, row, _ = _split(batch["text"])
             bounds = row_bounds(row, batch.num_rows)
-            wanted = batch["wanted"]
-            parent = pc.list_parent_indices(wanted).to_numpy(zero_copy_only=False)
-            pairs = wanted.flatten()
-            at = bounds[parent] + pairs.field("line").to_numpy()
-            sets = []
+            parent = pc.list_parent_indices(batch["wanted"]).to_numpy(zero_copy_only=False)
+            pairs = batch["wanted"].flatten()
+            number, name = pairs.field("line").to_numpy(), pairs.field("name").to_numpy()
+            doc_id, at = batch["doc_id"].to_numpy()[parent], bounds[parent] + number
+            # Where several texts have one id, the line may be another text's.
+            inside = at < bounds[parent + 1]
+            number, name, doc_id, at = number[inside], name[inside], doc_id[inside], at[inside]
             for words in text_words(lines.take(pa.array(at))):
+                part = slice(words.first, words.first + words.rows)
+                own = np.flatnonzero(_line_ids(words)[1].view(np.int64) == name[part])
                 cut = row_bounds(words.row, words.rows)
-                sets += [np.unique(words.hash[a:b]).tobytes() for a, b in zip(cut[:-1], cut[1:])]
-            yield pa.RecordBatch.from_arrays([pairs.field("name"), pa.array(sets, pa.binary())], names=["name", "words"])
+                sets = []
+                for k in own:
+                    distinct = np.unique(words.hash[cut[k]:cut[k + 1]])
+                    rank = ranks[(distinct & np.uint64(CELLS - 1)).astype(np.intp)]
+                    sets.append(distinct[np.argsort(rank, kind="stable")].tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name[part][own]), pa.array(doc_id[part][own]), pa.array(number[part][own]),
+                     pa.array(sets, pa.binary())], names=["name", "doc_id", "line", "words"])
+
+    return (docs.join(by_doc, "doc_id").select("doc_id", "text", "wanted")
+            .mapInArrow(gather, "name bigint, doc_id bigint, line bigint, words binary").dropDuplicates(["name"]))
 
-    return docs.join(by_doc, "doc_id").select("text", "wanted").mapInArrow(gather, "name bigint, words binary")
 
+def _links(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """Links of lines that meet at a word, summed up for each line.
+
+    A pair counts only at the rarest word that both lines have, and in one tile of it.
+    """
+    tile, word, part, alone, doc_id, line = (
+        rows[c].to_numpy() for c in ("tile", "word", "slice", "alone", "doc_id", "line"))
+    sets = [np.frombuffer(w, np.uint64) for w in rows["words"].to_pylist()]
+    size = np.array([len(w) for w in sets])
+    start = np.cumsum(size) - size
+    flat = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(size)), size)
+    place = np.flatnonzero(flat == word.view(np.uint64)[owner]) - start
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (flat >> np.uint64(58)), start)
+    distinct, number = np.unique(flat, return_inverse=True)
+    known = np.sort(owner * len(distinct) + number)
+
+    by_age = np.lexsort((line, doc_id))
+    age = np.empty(len(size), np.int64)
+    age[by_age] = np.arange(len(size))
+    n_links, earliest = np.zeros(len(size), np.int64), np.full(len(size), len(size))
+    order = np.lexsort((size, tile))
+    at, distance = np.arange(len(size)), 1
+    while len(at):
+        at = at[at + distance < len(size)]
+        a, b = order[at], order[at + distance]
+        near = (tile[a] == tile[b]) & (100 * size[a] >= percent * size[b])
+        at, a, b = at[near], a[near], b[near]
+        ok = _may_match(size[a], size[b], place[a], place[b], parity[a] ^ parity[b], percent)
+        # A tile of two slices leaves pairs within one slice to that slice's own tile.
+        ok &= (part[a] != part[b]) | alone[a]
+        a, b = a[ok], b[ok]
+        cuts = np.flatnonzero(np.diff(np.cumsum(size[a]) // WORDS_AT_ONCE)) + 1
+        for a, b in zip(np.split(a, cuts), np.split(b, cuts)):
+            pair = np.repeat(np.arange(len(a)), size[a])
+            nth = np.arange(len(pair)) - np.repeat(np.cumsum(size[a]) - size[a], size[a])
+            wanted = b[pair] * len(distinct) + number[start[a][pair] + nth]
+            shared = known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
+            both = np.bincount(pair, shared, len(a))
+            earlier = np.bincount(pair, shared & (nth < place[a][pair]), len(a))
+            linked = (earlier == 0) & (100 * both >= percent * (size[a] + size[b] - both))
+            for x, y in ((a[linked], b[linked]), (b[linked], a[linked])):
+                n_links += np.bincount(x, minlength=len(size))
+                np.minimum.at(earliest, x, age[y])
+        distance += 1
+    used = np.flatnonzero(n_links)
+    first = by_age[earliest[used]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows["name"].to_numpy()[used]), pa.array(n_links[used]), pa.array(doc_id[first]), pa.array(line[first])],
+        names=["name", "n_links", "doc_id", "line"])
+
+
+def _linked(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``name, n_links, linked``: each linked line's number of links and its earliest partner's place.
+
+    Lines that share a very common word are dealt into slices, and every two slices meet in
+    a task's tile of their own, so no tile grows with the word.
+    """
+    slices = meetings.groupBy("word").agg(F.ceil(F.count("*") / SLICE_LINES).cast("int").alias("slices"))
+    tiles = (meetings.join(slices, "word")
+             .withColumn("slice", F.pmod(F.xxhash64("name"), F.col("slices")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+             .select("name", "word", "slice", (F.col("slice") == F.col("other")).alias("alone"),
+                     F.xxhash64("word", F.least("slice", "other"), F.greatest("slice", "other")).alias("tile")))
+    dealt = tiles.join(sets, "name").repartition("tile").sortWithinPartitions("tile")
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches):
+        held = []
         for batch in batches:
-            keep = []
-            for a, b in zip(batch["words_a"].to_pylist(), batch["words_b"].to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            if not batch.num_rows:
+                continue
+            tile = batch["tile"].to_numpy()
+            cut = int(np.searchsorted(tile, tile[-1]))
+            if cut or (held and held[-1]["tile"][-1].as_py() != tile[-1]):
+                yield _links(pa.Table.from_batches([*held, batch.slice(0, cut)]), percent)
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield _links(pa.Table.from_batches(held), percent)
 
-    return (pairs.join(sets.toDF("a", "words_a"), "a").join(sets.toDF("b", "words_b"), "b")
-            .select("a", "b", "words_a", "words_b").mapInArrow(compare, "a bigint, b bigint"))
+    return (dealt.mapInArrow(compare, "name bigint, n_links bigint, doc_id bigint, line bigint")
+            .groupBy("name").agg(F.sum("n_links").alias("n_links"), F.min(F.struct("doc_id", "line")).alias("linked")))
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -240,17 +333,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
     staging = Staging(docs.sparkSession, "repeated-lines")
     lines = staging.put(_lines(docs))
-    pairs = staging.put(_candidates(docs, percent))
+    ranks = word_ranks(docs)
+    meetings = staging.put(_meetings(docs, ranks, percent))
     long_lines = lines.where(F.col("n_words") >= MIN_WORDS)
     firsts = staging.put(long_lines.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first")))
-    names = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
-    wanted = firsts.join(names, "name").select("name", "first.doc_id", "first.line")
-    links = staging.put(_confirmed(pairs, staging.put(_word_sets(docs, wanted)), percent))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    earliest = (both.join(firsts, both["b"] == firsts["name"]).groupBy("a")
-                .agg(F.min("first").alias("linked"), F.count("*").alias("n_links")))
-    judged = firsts.join(earliest, firsts["name"] == earliest["a"], "left").select(
-        "name", F.least("first", "linked").alias("first"), "n_links")
+    wanted = firsts.join(meetings.select("name").distinct(), "name").select("name", "first.doc_id", "first.line")
+    linked = _linked(meetings, staging.put(_word_sets(docs, wanted, ranks)), percent)
+    judged = firsts.join(linked, "name", "left").select("name", F.least("first", "linked").alias("first"), "n_links")
     own = F.struct(F.col("doc_id"), F.col("line"))
     return (lines.join(judged.withColumn("long", F.lit(MIN_WORDS)),
                        (lines["name"] == judged["name"]) & (lines["n_words"] >= F.col("long")), "left")
