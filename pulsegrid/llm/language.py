@@ -23,6 +23,8 @@ from pulsegrid.sources.tables import read_table
 #: corpus is sampled by a hash of the document id.
 TRAINING_ROWS = 1000
 PASSES = 3
+#: Tasks that share the work of a pass; the training words of any corpus fit them.
+TRAINING_TASKS = 24
 UNKNOWN = "und"
 #: Longer words are scored in parts of this many letters.
 WIDTH = 24
@@ -186,9 +188,11 @@ def train(docs: DataFrame, model_file: str, rows: int = TRAINING_ROWS, passes: i
     model = LanguageModel(pieces, languages, np.ones((len(pieces), len(languages))))
     for _ in range(passes if languages else 0):
         expected = np.zeros((len(pieces), len(languages)))
-        for r in words.mapInArrow(_expectation(model), "lang int, piece int, n double").groupBy("lang", "piece").agg(
-                F.sum("n").alias("n")).toLocalIterator():
-            expected[r["piece"], r["lang"]] = r["n"]
+        # At most one row for each language and piece.
+        found = (words.repartition(TRAINING_TASKS, "word")
+                 .mapInArrow(_expectation(model), "lang int, piece int, n double")
+                 .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toArrow())
+        expected[found["piece"].to_numpy(), found["lang"].to_numpy()] = found["n"].to_numpy()
         model = LanguageModel(pieces, languages, expected)
     return model
 
