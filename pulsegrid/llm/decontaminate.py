@@ -2,9 +2,10 @@
 
 Texts are compared word by word, A-Z lower-cased. A seed is the hash of some of the words
 under a fixed mask, so a passage in which single words were replaced still shares seeds
-with its benchmark item wherever the mask ignores the replaced word. Each shared seed
-fixes how item and text lie against each other; the words are then compared all along
-that diagonal, and a stretch counts when enough of its words agree.
+with its benchmark item wherever the mask ignores the replaced word. The masks are chosen
+so that no stretch that counts is without a shared seed. Each shared seed fixes how item
+and text lie against each other; the words are then compared all along that diagonal, and
+the longest stretch in which enough words agree counts.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.words import mix, row_bounds, text_words
 from pulsegrid.sources.tables import read_table
 
-#: Which words of a run count for a seed ("1"). The shortest one fits the shortest item.
-MASKS = ("110111", "1101011001", "11001100101")
+#: Which words of a run count for a seed ("1"). However the differing words lie, a stretch
+#: of five words or more of which 80 % agree fits one of these masks somewhere.
+MASKS = ("1111", "10111", "11011", "11101")
 #: A stretch is a leak from so many words on, or when it covers a whole shorter item.
 MIN_WORDS = 13
-#: Share of words that agree within a stretch.
-MIN_AGREEMENT = 0.8
+#: Share of words that agree within a stretch, in percent.
+PERCENT = 80
 #: Shorter items are everyday phrases and are not searched.
 SHORTEST_ITEM = 6
 #: Benchmark text sent to the executors at once; a larger benchmark takes more passes.
 BLOCK_CHARS = 16_000_000
+#: Words compared in one step.
+WORDS_AT_ONCE = 1 << 21
 
 HITS = "doc_id bigint, item_id bigint, start bigint, n_words bigint, n_equal bigint"
 
@@ -77,14 +81,30 @@ def _seeds(words: np.ndarray, row: np.ndarray, mask: str, number: int) -> tuple[
     return mix(total[at]), at
 
 
-def _best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch in which agreeing words outweigh the others most, at ``MIN_AGREEMENT``."""
-    gain = np.where(equal, 1.0, -MIN_AGREEMENT / (1 - MIN_AGREEMENT))
-    total = np.concatenate(([0.0], np.cumsum(gain)))
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    begin = int(np.flatnonzero(total[:end + 1] == lowest[end])[-1])
-    return begin, end
+def _longest_stretch(equal: np.ndarray) -> tuple[int, int]:
+    """The longest stretch from one agreeing word to another in which ``PERCENT`` of the words agree."""
+    at = np.flatnonzero(equal)
+    if not len(at):
+        return 0, 0
+    total = np.concatenate(([0], np.cumsum(np.where(equal, 100 - PERCENT, -PERCENT))))
+    # The first begin whose sum is no higher than the end's is the farthest one.
+    lowest = np.minimum.accumulate(total[at])
+    begin = at[np.searchsorted(-lowest, -total[at + 1])]
+    k = int(np.argmax(at + 1 - begin))
+    return int(begin[k]), int(at[k]) + 1
+
+
+def _agreeing(text: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """How many words agree on each diagonal."""
+    size = high - low
+    out = np.zeros(len(low), np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(size) // WORDS_AT_ONCE)) + 1
+    for part in np.split(np.arange(len(low)), cuts):
+        n = size[part]
+        which = np.repeat(np.arange(len(part)), n)
+        place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n - low[part], n)
+        out[part] = np.bincount(which[text[place] == item[place - shift[part][which]]], minlength=len(part))
+    return out
 
 
 def find_leaks(doc_ids: np.ndarray, texts: pa.Array, index: SeedIndex) -> Iterator[tuple]:
@@ -100,15 +120,21 @@ def find_leaks(doc_ids: np.ndarray, texts: pa.Array, index: SeedIndex) -> Iterat
         if not len(which):
             continue
         bounds = row_bounds(words.row, words.rows)
-        diagonals = np.unique(np.stack([words.row[which], index.item[at], which - at]), axis=1)
+        row, item, shift = words.row[which], index.item[at], which - at
+        low = np.maximum(bounds[row], index.bounds[item] + shift)
+        # Where a diagonal begins in text and benchmark tells it from all others.
+        _, first = np.unique(low * len(index.words) + low - shift, return_index=True)
+        row, item, shift, low = row[first], item[first], shift[first], low[first]
+        high = np.minimum(bounds[row + 1], index.bounds[item + 1] + shift)
+        n_item = index.bounds[item + 1] - index.bounds[item]
+        needed = np.minimum(100 * MIN_WORDS, PERCENT * n_item)
+        # The shortest stretch that counts already has so many agreeing words.
+        likely = 10_000 * _agreeing(words.hash, index.words, low, high, shift) >= PERCENT * needed
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for row, item, shift in diagonals.T.tolist():
-            low = max(bounds[row], index.bounds[item] + shift)
-            high = min(bounds[row + 1], index.bounds[item + 1] + shift)
+        for row, item, shift, low, high, needed in np.stack([row, item, shift, low, high, needed])[:, likely].T.tolist():
             equal = words.hash[low:high] == index.words[low - shift:high - shift]
-            begin, end = _best_stretch(equal)
-            n_item = index.bounds[item + 1] - index.bounds[item]
-            if end - begin >= min(MIN_WORDS, MIN_AGREEMENT * n_item):
+            begin, end = _longest_stretch(equal)
+            if 100 * (end - begin) >= needed:
                 leak = (end - begin, int(bounds[row] - low - begin), int(equal[begin:end].sum()))
                 best[row, item] = max(leak, best.get((row, item), leak))
         for (row, item), (n, back, n_equal) in best.items():

@@ -117,6 +117,24 @@ def test_leaks_survive_replaced_words(spark, docs, nothing):
     assert decontaminate.benchmark_leaks(corpus, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [6, 7, 13, 15])
+def test_leaks_are_found_wherever_the_replaced_words_lie(n_words):
+    # Made-up copies of an item in which up to a fifth of the words were replaced.
+    item = story(8, n_words)
+    places = [p for n in range(n_words // 5 + 1) for p in combinations(range(n_words), n)]
+    texts = [" ".join("other" if k in changed else w for k, w in enumerate(item)) for changed in places]
+    index = decontaminate.SeedIndex([1], [" ".join(item)])
+    found = {r[0]: r[3:] for r in decontaminate.find_leaks(np.arange(len(texts)), pa.array(texts), index)}
+    for k, changed in enumerate(places):
+        equal = [j not in changed for j in range(n_words)]
+        longest = max(b - a for a in range(n_words) for b in range(a + 1, n_words + 1)
+                      if equal[a] and equal[b - 1] and 5 * sum(equal[a:b]) >= 4 * (b - a))
+        if 5 * longest >= min(65, 4 * n_words):
+            assert found[k][0] == longest, changed
+        else:
+            assert k not in found
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
