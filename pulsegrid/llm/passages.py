@@ -4,8 +4,9 @@ Line breaks say little about where a copied passage begins, so paragraphs are cu
 content: each starts at the word whose five-word shingle hashes lowest in its
 neighbourhood and is 24 words long. Any passage of 51 words or more therefore yields the
 same paragraph in every text that holds it. Paragraphs get MinHash bands of a single hash,
-the setting with the highest recall; those that collide are joined, confirmed by the exact
-Jaccard similarity of their shingles, and grouped by connected components.
+the setting with the highest recall; those that collide are compared by the exact Jaccard
+similarity of their shingles, first with one of them and then, where that leaves several
+groups, all with each other. Connected components make the groups.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import connected_components
+from pulsegrid.llm.similar import divided_groups, similar_links
 from pulsegrid.llm.staging import Staging
 from pulsegrid.llm.words import Words, mix, row_bounds, shingles, text_words
 from pulsegrid.sources.tables import read_table
@@ -57,22 +59,21 @@ def _bands(name: np.ndarray, sets: np.ndarray) -> list[np.ndarray]:
 
 
 def _collisions(docs: DataFrame) -> DataFrame:
-    """``hub, name``: paragraphs that share a key with the hub, its smallest name.
+    """``key, hub, name``: the paragraphs of every key that occurs in several places.
 
-    A paragraph that occurs several times is listed with itself.
+    The hub is the key's smallest name.
     """
     def spread(batches):
         for batch in batches:
             held = [np.zeros(0, KEY)]
             for words in text_words(batch["text"]):
                 at, name, sets = paragraphs(words)
-                # Neighbours that overlap share their shingles, which says nothing of repeats.
+                # Neighbours that overlap share their shingles, which counts as one place.
                 beside = (np.diff(at) < PARAGRAPH_WORDS) & (np.diff(words.row[at]) == 0)
                 for key in _bands(name, sets):
-                    use = np.ones(len(name), bool)
-                    use[1:] = ~(beside & (key[1:] == key[:-1]))
-                    part = np.empty(use.sum(), KEY)
-                    part["key"], part["name"], part["times"] = key[use], name[use], 1
+                    part = np.empty(len(name), KEY)
+                    part["key"], part["name"], part["times"] = key, name, 1
+                    part["times"][1:] = ~(beside & (key[1:] == key[:-1]))
                     held.append(part)
             found = _merged(np.concatenate(held))
             bucket = (found["key"] >> np.uint64(54)).astype(np.intp)
@@ -86,14 +87,14 @@ def _collisions(docs: DataFrame) -> DataFrame:
         held = [np.frombuffer(p, KEY) for batch in batches for p in batch["keys"].to_pylist()]
         if held:
             found = _merged(np.concatenate(held))
-            first = np.searchsorted(found["key"], found["key"])
-            hub = found["name"][first]
-            links = (hub != found["name"]) | ((found["key"] == found["name"]) & (found["times"] > 1))
+            _, first, group = np.unique(found["key"], return_index=True, return_inverse=True)
+            several = (np.add.reduceat(found["times"].astype(np.int64), first) > 1)[group]
+            columns = (found["key"], found["name"][first][group], found["name"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hub[links].view(np.int64)), pa.array(found["name"][links].view(np.int64))], names=["hub", "name"])
+                [pa.array(c[several].view(np.int64)) for c in columns], names=["key", "hub", "name"])
 
     return (docs.select("text").mapInArrow(spread, "bucket int, keys binary").repartition("bucket")
-            .mapInArrow(join, "hub bigint, name bigint").distinct())
+            .mapInArrow(join, "key bigint, hub bigint, name bigint"))
 
 
 def _merged(found: np.ndarray) -> np.ndarray:
@@ -135,7 +136,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 name, first = np.unique(name, return_index=True)
                 use = np.isin(name, names)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[use].view(np.int64)), pa.array([s.tobytes() for s in sets[first[use]]], pa.binary())],
+                    [pa.array(name[use].view(np.int64)), pa.array([np.unique(s).tobytes() for s in sets[first[use]]], pa.binary())],
                     names=["name", "items"])
 
     return (docs.join(by_doc, "doc_id").select("text", "names").mapInArrow(gather, "name bigint, items binary")
@@ -155,6 +156,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("hub", "name", "items", "hub_items").mapInArrow(compare, "hub bigint, name bigint"))
 
 
+def _components(found: DataFrame, pairs: DataFrame, sets: DataFrame, staging: Staging) -> DataFrame:
+    """``node, component`` of every paragraph that is similar to another one."""
+    links = staging.put(_confirmed(pairs, sets))
+    component = connected_components(links, "hub", "name")
+    # Hubs have met all others of their key; the others have not met each other.
+    others = found.where("hub != name").select("key", F.col("name").alias("node"))
+    rest = staging.put(divided_groups(others, component))
+    more = staging.put(similar_links(rest, sets.toDF("node", "items"), PERCENT))
+    if more.isEmpty():
+        return component
+    return connected_components(links.union(more), "hub", "name")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every paragraph that repeats an earlier one or is repeated later.
 
@@ -166,12 +180,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
     staging = Staging(docs.sparkSession, "passages")
     found = staging.put(_collisions(docs))
-    names = found.select("name").unionByName(found.select(F.col("hub").alias("name"))).distinct()
+    names = found.select("name").distinct()
     places = staging.put(_located(docs).join(names, "name"))
-    pairs = found.where("hub != name")
+    pairs = staging.put(found.where("hub != name").select("hub", "name").distinct())
     wanted = (pairs.select("name").unionByName(pairs.select(F.col("hub").alias("name"))).distinct()
               .join(places, "name").groupBy("name").agg(F.min("doc_id").alias("doc_id")))
-    component = connected_components(_confirmed(pairs, staging.put(_shingle_sets(docs, wanted))), "hub", "name")
+    component = _components(found, pairs, staging.put(_shingle_sets(docs, wanted)), staging)
     grouped = staging.put(places.join(component, places["name"] == component["node"], "left").select(
         "doc_id", "start", F.coalesce("component", "name").alias("group")))
     place = F.struct("doc_id", "start")

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 
 from pulsegrid.llm import (
-    components, decontaminate, fertility, language, linedup, neardup, packing, passages, personal_data, pitman_yor, url_lists)
+    components, decontaminate, fertility, language, linedup, neardup, packing, passages, personal_data, pitman_yor,
+    similar, url_lists)
+from pulsegrid.llm.staging import Staging
 from pulsegrid.llm.words import text_words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, words string, hub string, name string"
@@ -84,6 +86,30 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert neardup.drop_near_duplicates(docs).columns == docs.columns
 
 
+@pytest.fixture
+def one_group(spark):
+    """Sets of one group: 1 to 4 differ from all others, then come a chain and a pair."""
+    base = np.arange(1, 41, dtype=np.uint64)
+    sets = {k: base + np.uint64(1000 * k) for k in range(1, 5)}
+    sets |= {k: base + np.uint64(4 * (k - 5)) for k in (5, 6, 7)} | {k: base + np.uint64(9000) for k in (8, 9)}
+    return spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in sets.items()], "doc_id bigint, items binary")
+
+
+def test_passages_apart_from_the_hub_are_linked(spark, one_group):
+    found = one_group.selectExpr("7L as key", "1L as hub", "doc_id as name")
+    sets = one_group.toDF("name", "items")
+    component = passages._components(found, found.where("hub != name").drop("key"), sets, Staging(spark, "test"))
+    assert dict(map(tuple, component.collect())) == {6: 5, 7: 5, 9: 8}
+
+
+@pytest.mark.parametrize("slice_members", [2, 512])
+def test_slices_of_a_group_all_meet(spark, one_group, monkeypatch, slice_members):
+    monkeypatch.setattr(similar, "SLICE_MEMBERS", slice_members)
+    members = one_group.selectExpr("7L as key", "doc_id as node", "doc_id as component")
+    links = similar.similar_links(members, one_group.toDF("node", "items"), 80)
+    assert {tuple(sorted(r)) for r in links.collect()} >= {(5, 6), (6, 7), (8, 9)}
+
+
 def test_repeated_lines_match_all_pairs(docs, nothing):
     lines = [(i, k, set(line.encode().lower().split()), len(line.encode().split()))
              for i, t in sorted(TEXTS.items()) if t for k, line in enumerate(t.split("\n")) if line.encode().split()]
