@@ -4,7 +4,8 @@ One hash per shingle fills all bins of a signature: its high bits choose the bin
 smallest hash stays. Empty bins borrow from bins chosen by a fixed random order
 ("optimal densification"), so short documents get usable signatures too. Bands of the
 signature name buckets. Inside a bucket only links to one member, the hub, are proposed at
-a time, so a bucket of any size gives as many candidates as it has members.
+a time, so a bucket of any size gives as many candidates as it has members. When hubs find
+no more links, whatever is still apart in a bucket is compared with all the rest of it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import connected_components
+from pulsegrid.llm.similar import divided_groups, similar_links
 from pulsegrid.llm.staging import Staging
 from pulsegrid.llm.words import mix, row_bounds, shingles, text_words
 from pulsegrid.sources.tables import read_table
@@ -117,7 +119,8 @@ def _components(buckets: DataFrame, sets: DataFrame, percent: int, staging: Stag
 
     Each round compares all members of a bucket with its hub only. Members that stay in
     another component than the rest of their bucket are compared with its next hub in the
-    following round, until a round finds no link.
+    following round. When a round finds no link, the members of every bucket that still
+    holds several components are all compared with each other.
     """
     links, component = None, None
     buckets = buckets.withColumn("component", F.col("doc_id"))
@@ -126,14 +129,16 @@ def _components(buckets: DataFrame, sets: DataFrame, percent: int, staging: Stag
         pairs = starred.where("component != hub_component").select("hub", "doc_id").distinct()
         found = staging.put(_confirmed(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
-        if component is not None and found.isEmpty():
-            return component
-        component = connected_components(links, "hub", "doc_id")
-        rest = (starred.where("hub != doc_id").select("key", "doc_id", "meetings")
-                .join(component, F.col("doc_id") == F.col("node"), "left")
-                .select("key", "doc_id", "meetings", F.coalesce("component", "doc_id").alias("component")))
-        divided = rest.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        buckets = rest.join(divided.select("key"), "key")
+        finished = found.isEmpty()
+        if component is None or not finished:
+            component = connected_components(links, "hub", "doc_id")
+        others = starred.where("hub != doc_id").select("key", F.col("doc_id").alias("node"), "meetings")
+        rest = divided_groups(others, component)
+        if finished:
+            break
+        buckets = rest.withColumnRenamed("node", "doc_id")
+    more = staging.put(similar_links(staging.put(rest), sets.toDF("node", "items"), percent))
+    return component if more.isEmpty() else connected_components(links.union(more), "hub", "doc_id")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -95,6 +95,12 @@ def one_group(spark):
     return spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in sets.items()], "doc_id bigint, items binary")
 
 
+def test_near_duplicates_apart_from_every_hub_are_linked(spark, one_group):
+    buckets = one_group.selectExpr("7L as key", "doc_id", "1L as meetings")
+    found = neardup._components(buckets, one_group, 80, Staging(spark, "test"))
+    assert dict(map(tuple, found.collect())) == {6: 5, 7: 5, 9: 8}
+
+
 def test_passages_apart_from_the_hub_are_linked(spark, one_group):
     found = one_group.selectExpr("7L as key", "1L as hub", "doc_id as name")
     sets = one_group.toDF("name", "items")
