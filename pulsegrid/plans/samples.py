@@ -9,7 +9,10 @@ from pulsegrid.functions.parsing import parse_timestamp as parse_ts
 from pulsegrid.functions.parsing import parse_value as parse_val
 from pulsegrid.functions.text import date_text, labels_text as render_labels
 from pulsegrid.plans import inputs
+from pulsegrid.session import new_run_dir
+from pulsegrid.sources import exports
 from pulsegrid.sources import samples as S
+from pulsegrid.sources.tables import read_table
 
 
 def clean_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,8 +21,27 @@ def clean_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row that cleaning drops, unchanged as text, with the reason."""
-    return S.to_quarantine(S.with_parsed(inputs.raw_samples(spark, tables_dir)))
+    """Every raw row that cleaning drops, unchanged as text, with the reason.
+
+    The rows are stored beside the clean samples, in the shared folder.
+    """
+    stored_at = new_run_dir(spark, "samples")
+    S.store_samples(inputs.raw_samples(spark, tables_dir), stored_at)
+    return S.read_stored_quarantine(spark, stored_at)
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean samples of all delivered CSV exports, each file read by its own header.
+
+    Stores, in the shared folder, the lines whose time or value fails beside the clean
+    samples, and a report of the files that give none at all.
+    """
+    files = read_table(spark, tables_dir, "export_files")
+    stored_at = new_run_dir(spark, "exports")
+    S.store_samples(exports.delivered_samples(files), f"{stored_at}/samples")
+    clean = S.read_stored_clean(spark, f"{stored_at}/samples", "file_id")
+    exports.file_report(files).join(clean, "file_id", "left_anti").write.parquet(f"{stored_at}/files_without_samples")
+    return clean.select("file_id", *S.CLEAN_COLUMNS)
 
 
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,31 +8,23 @@ quarantine with the reason, so the two outputs partition the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.parsing import parse_timestamp, parse_value
 from pulsegrid.schemas import K6, RAW_SAMPLE_COLUMNS
-from pulsegrid.session import ensure_utc
 
 CLEAN_COLUMNS = ["timestamp", "date", "service", "environment", "region",
                  "metric_name", "metric_value", "unit", "labels", "source_csv"]
 
 
-def bind_raw(df: DataFrame, file_name: Column | str | None = None) -> DataFrame:
-    """Bind exported columns by name as text; absent optional columns are added.
-
-    An absent ``labels`` column becomes NULL (later the empty string); an absent
-    ``source_csv`` column becomes ``file_name`` when one is given.
-    """
+def bind_raw(df: DataFrame) -> DataFrame:
+    """Bind sample columns by name as text; absent optional columns are NULL."""
     present = set(df.columns)
     cols = []
     for name in RAW_SAMPLE_COLUMNS:
         if name in present:
             cols.append(F.col(name).cast("string").alias(name))
-        elif name == "source_csv" and file_name is not None:
-            value = F.lit(file_name) if isinstance(file_name, str) else file_name
-            cols.append(value.cast("string").alias(name))
         elif name in ("labels", "date", "source_csv"):
             cols.append(F.lit(None).cast("string").alias(name))
         else:
@@ -40,15 +32,6 @@ def bind_raw(df: DataFrame, file_name: Column | str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_samples(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered metric CSV exports; only an empty field is NULL."""
-    ensure_utc(spark)
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("mode", "PERMISSIVE").csv(path))
-    base_name = F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1)
-    return bind_raw(df, base_name)
-
-
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Raw rows with the parsed instant and value beside the text.
 
@@ -62,8 +45,10 @@ def with_parsed(raw: DataFrame) -> DataFrame:
     return raw.select("*", F.inline(F.array(parsed)))
 
 
-def to_clean(parsed: DataFrame) -> DataFrame:
+def to_clean(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The usable rows with their typed columns, after the ``kept`` columns."""
     return parsed.where(F.col("_ts").isNotNull() & F.col("_value").isNotNull()).select(
+        *kept,
         F.col("_ts").alias("timestamp"),
         F.to_date(F.col("_ts")).alias("date"),
         "service", "environment", "region", "metric_name",
@@ -74,10 +59,11 @@ def to_clean(parsed: DataFrame) -> DataFrame:
     )
 
 
-def to_quarantine(parsed: DataFrame) -> DataFrame:
+def to_quarantine(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The unusable rows as they came, after the ``kept`` columns, with the reason."""
     reason = F.when(F.col("_ts").isNull(), F.lit("timestamp")).otherwise(F.lit("metric_value"))
     return parsed.where(F.col("_ts").isNull() | F.col("_value").isNull()).select(
-        *RAW_SAMPLE_COLUMNS, reason.alias("reason"))
+        *kept, *RAW_SAMPLE_COLUMNS, reason.alias("reason"))
 
 
 def clean_samples(raw: DataFrame) -> DataFrame:
@@ -112,27 +98,23 @@ def series_samples(raw: DataFrame) -> DataFrame:
     return drop_null_keys(clean_samples(raw))
 
 
-def store_samples(raw: DataFrame, dest: str, partition_cols: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+def store_samples(raw: DataFrame, dest: str, mode: str = "overwrite") -> None:
     """Write the clean samples and, beside them, the quarantined rows.
 
     One scan of the input feeds both outputs: the parsed rows are written once,
-    partitioned by outcome, and the two outputs are that table's partitions.
+    partitioned by outcome, and the two outputs are that table's partitions. Columns that
+    are not part of a sample are stored with it.
     """
-    parsed = with_parsed(bind_raw(raw))
-    staged = parsed.select(
-        *RAW_SAMPLE_COLUMNS, "_ts", "_value",
-        F.when(F.col("_ts").isNull() | F.col("_value").isNull(), F.lit("quarantine"))
-         .otherwise(F.lit("clean")).alias("outcome"))
-    (staged.write.mode(mode).partitionBy("outcome", *(partition_cols or []))
-     .parquet(dest))
+    bad = F.col("_ts").isNull() | F.col("_value").isNull()
+    (with_parsed(raw).withColumn("outcome", F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")))
+     .write.mode(mode).partitionBy("outcome").parquet(dest))
 
 
-def read_stored_clean(spark: SparkSession, dest: str) -> DataFrame:
-    staged = spark.read.parquet(dest).where(F.col("outcome") == "clean")
-    return to_clean(staged)
+def read_stored_clean(spark: SparkSession, dest: str, *kept: str) -> DataFrame:
+    """The clean samples :func:`store_samples` wrote, after the ``kept`` further columns."""
+    return to_clean(spark.read.parquet(dest).where(F.col("outcome") == "clean"), *kept)
 
 
-def read_stored_quarantine(spark: SparkSession, dest: str) -> DataFrame:
-    staged = spark.read.parquet(dest).where(F.col("outcome") == "quarantine")
-    return to_quarantine(staged)
+def read_stored_quarantine(spark: SparkSession, dest: str, *kept: str) -> DataFrame:
+    """The rows :func:`store_samples` set aside, with the reason."""
+    return to_quarantine(spark.read.parquet(dest).where(F.col("outcome") == "quarantine"), *kept)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.parsing import parse_timestamp, parse_value
 from pulsegrid.sources import samples as S
+from pulsegrid.sources.exports import read_csv_samples
 from tests.builders import raw
 
 
@@ -77,7 +78,7 @@ def test_csv_headers_bind_by_name_with_defaults(spark, scratch):
         f.write("metric_value,region,timestamp,service,environment,metric_name,unit\n")
         f.write("192,NA,2025-02-14T00:15:00Z,checkout-api,prod,p95_latency_ms,ms\n")
         f.write(",NA,2025-02-14T00:16:00Z,checkout-api,prod,p95_latency_ms,ms\n")
-    clean = S.clean_samples(S.read_csv_samples(spark, path)).collect()
+    clean = S.clean_samples(read_csv_samples(spark, path)).collect()
     assert len(clean) == 1
     row = clean[0]
     assert row["region"] == "NA" and row["metric_value"] == 192.0
@@ -88,7 +89,7 @@ def test_header_only_csv_gives_no_samples(spark, scratch):
     path = f"{scratch}/metrics_2025-02-15.csv"
     with open(path, "w") as f:
         f.write("timestamp,date,service,environment,region,metric_name,metric_value,unit,labels,source_csv\n")
-    assert S.clean_samples(S.read_csv_samples(spark, path)).count() == 0
+    assert S.clean_samples(read_csv_samples(spark, path)).count() == 0
 
 
 def test_store_samples_writes_clean_and_quarantine_beside_each_other(spark, scratch):
