@@ -8,6 +8,8 @@ computation over the sorted daily table does.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from pulsegrid.schemas import K4, K6
 
 DAILY_COLUMNS = ["date"] + K6 + ["n_samples", "mean", "p50", "p95", "max", "source_csv"]
 COMPARISON_COLUMNS = ["d1_pct", "d7_pct", "trend", "roll_mean", "roll_std", "zscore_28d"]
+# Order of a deployment's daily rows.
+DAILY_ORDER = ["date", "unit", "labels"]
 
 
 def daily_rollup(samples: DataFrame, settings: Settings = DEFAULT, approximate: bool = False) -> DataFrame:
@@ -52,14 +56,9 @@ def relative_change(current: Column, earlier: Column) -> Column:
     return F.when(out.isNull() | F.isnan(out), F.lit(0.0)).otherwise(out)
 
 
-def daily_order(partition_keys: list[str] | None = None) -> Window:
-    return Window.partitionBy(*(partition_keys or K4)).orderBy("date", "unit", "labels")
-
-
-def with_daily_comparisons(daily: DataFrame, settings: Settings = DEFAULT,
-                           partition_keys: list[str] | None = None) -> DataFrame:
+def with_daily_comparisons(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Add d1_pct, d7_pct, trend, roll_mean, roll_std and zscore_28d (one sort per deployment)."""
-    w = daily_order(partition_keys)
+    w = Window.partitionBy(*K4).orderBy(*DAILY_ORDER)
     mean = F.col("mean")
     prev = F.lag("mean", 1).over(w)
     week = F.lag("mean", 7).over(w)
@@ -93,3 +92,25 @@ def daily_summaries(samples: DataFrame, settings: Settings = DEFAULT) -> DataFra
 def summaries_from_rollup(rollup: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Daily summary rows from a daily rollup: comparisons, then one variant per deployment."""
     return first_variant(with_daily_comparisons(rollup, settings), ["date"] + K4)
+
+
+def stored_means(documents: DataFrame, before: dt.date) -> DataFrame:
+    """Daily means of stored summary documents dated before a day; those without a mean are left out."""
+    mean = F.col("mean")
+    return (documents.where((F.col("type") == "summary") & (F.col("date") < F.lit(before)) & mean.isNotNull() & ~F.isnan(mean))
+            .select("date", *K6, "mean"))
+
+
+def summaries_since(rollup: DataFrame, earlier: DataFrame, since: dt.date, settings: Settings = DEFAULT) -> DataFrame:
+    """Summary rows dated ``since`` or later, compared with all days before them.
+
+    ``rollup`` holds the daily rows of all samples, ``earlier`` the means (``date``, series,
+    ``mean``) of days before the first of them. Comparisons look back a fixed number of rows,
+    so of all rows before ``since`` only a deployment's last few are kept and sorted.
+    """
+    past = rollup.where(F.col("date") < F.lit(since)).select("date", *K6, "mean").unionByName(earlier)
+    latest = Window.partitionBy(*K4).orderBy(*[F.desc(c) for c in DAILY_ORDER])
+    looked_back = max(settings.rolling_rows - 1, 7)
+    past = past.withColumn("_nth", F.row_number().over(latest)).where(F.col("_nth") <= looked_back).drop("_nth")
+    known = past.unionByName(rollup.where(F.col("date") >= F.lit(since)), allowMissingColumns=True)
+    return first_variant(with_daily_comparisons(known, settings).where(F.col("date") >= F.lit(since)), ["date"] + K4)

@@ -94,3 +94,16 @@ QUESTIONS = StructType([
     StructField("top_k", LongType()),
     StructField("embedding", ArrayType(FloatType())),
 ])
+
+# Windows of single days: the history columns, the sample count and the export files.
+DAY_WINDOWS = StructType(list(WINDOW_HISTORY.fields) + [StructField("n_samples", LongType()), StructField("source_files", StringType())])
+
+_DAILY = [StructField("date", DateType()), *[StructField(c, StringType()) for c in K6], StructField("n_samples", LongType()),
+          *[StructField(c, DoubleType()) for c in ["mean", "p50", "p95", "max"]]]
+# One row per series and day, and the same with its comparisons, one per deployment and day.
+DAILY_ROWS = StructType([*_DAILY, StructField("source_csv", StringType())])
+SUMMARIES = StructType([*_DAILY, StructField("d1_pct", DoubleType()), StructField("d7_pct", DoubleType()), StructField("trend", StringType()),
+                        *[StructField(c, DoubleType()) for c in ["roll_mean", "roll_std", "zscore_28d"]], StructField("source_csv", StringType())])
+
+# Delivered CSV exports, a whole file in ``content``.
+EXPORT_FILES = StructType([StructField("file_id", LongType()), StructField("file_name", StringType()), StructField("content", StringType())])

@@ -10,8 +10,8 @@ micro-batch:
    partitions, so nothing is counted twice;
 2. recomputes every date the batch touched from all stored samples of that
    date, whatever export delivered them, and replaces those dates in the
-   window tables (and, for the full ingest, in the window history and the
-   document collection).
+   window tables (and, for the full ingest, in the window history; documents are
+   replaced from the first such date on, since later days look back on it).
 
 Progress lives in the stream checkpoint, so a stopped job restarts where it
 left off and the final tables equal a recomputation of every date from the
@@ -24,7 +24,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators import documents as Doc
@@ -33,12 +32,14 @@ from pulsegrid.operators import rollups as R
 from pulsegrid.operators import windows as W
 from pulsegrid.operators.backfill import score_by_day
 from pulsegrid.operators.detect import flagged
-from pulsegrid.schemas import DOCUMENT_COLUMNS, K6, RAW_SAMPLE_COLUMNS, RAW_SAMPLES, STAT_COLUMNS, WINDOW_HISTORY
+from pulsegrid.schemas import (
+    DAILY_ROWS, DAY_WINDOWS, DOCUMENT_COLUMNS, EXPORT_FILES, K6, RAW_SAMPLE_COLUMNS, RAW_SAMPLES, STAT_COLUMNS, SUMMARIES)
 from pulsegrid.session import ensure_utc, new_run_dir
 from pulsegrid.sources import documents as Docs
 from pulsegrid.sources import samples as S
+from pulsegrid.sources.exports import delivered_samples, file_report
 from pulsegrid.sources.history import HistoryStore
-from pulsegrid.sources.storage import overwrite_partitions, read_or_empty, stream_path
+from pulsegrid.sources.storage import overwrite_partitions, read_or_empty, remove_own_dir, stream_path
 from pulsegrid.sources.tables import read_table, table_path
 
 OBSERVED_OUTPUT = K6 + ["win_start", "win_end", "n_samples", "min", "avg", "max", "p50", "p95", "volatility"]
@@ -90,6 +91,15 @@ def sample_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(stream_path(spark, source))
 
 
+def export_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivered exports arriving below ``source`` as Parquet files: ``file_id, file_name, content``."""
+    ensure_utc(spark)
+    reader = spark.readStream.schema(EXPORT_FILES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(spark, source))
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything that has arrived, then stop (restartable from ``checkpoint``)."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -117,19 +127,79 @@ class WindowStatsJob:
         return self.spark.read.parquet(self.windows_path).select(*OBSERVED_OUTPUT)
 
 
+class DailyRollups:
+    """Daily rows of all samples so far, kept at ``path`` by date."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def replace(self, rollup: DataFrame) -> None:
+        """Store the rows of whole dates."""
+        overwrite_partitions(rollup.select(*R.DAILY_COLUMNS), self.path, "date")
+
+    def scan(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, DAILY_ROWS).select(*DAILY_ROWS.fieldNames())
+
+    def summaries_since(self, since: dt.date, collection: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+        """The summaries of ``since`` and all later days: those that a sample of that day may change.
+
+        ``collection`` provides the days before the first sample. An ingest never replaces
+        those, so what days are compared with does not depend on how the samples arrived.
+        """
+        rollup = self.scan()
+        first = rollup.agg(F.min("date")).first()[0]
+        return R.summaries_since(rollup, R.stored_means(collection, first), since, settings)
+
+
+class SummariesJob:
+    """Daily summaries kept current as samples arrive (``<root>/summaries``, by date).
+
+    ``collection`` holds the stored summaries of earlier days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, collection: DataFrame, settings: Settings = DEFAULT):
+        self.spark = spark
+        self.arrivals = SampleArrivals(spark, root)
+        self.rollups = DailyRollups(spark, f"{root.rstrip('/')}/rollups")
+        self.path = f"{root.rstrip('/')}/summaries"
+        self.collection = collection
+        self.settings = settings
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        dates = self.arrivals.store_batch(batch, batch_id)
+        samples = self.arrivals.clean_of_dates(dates) if dates else None
+        if samples is None or samples.isEmpty():
+            return
+        self.rollups.replace(R.daily_rollup(samples, self.settings))
+        summaries = self.rollups.summaries_since(dates[0], self.collection, self.settings)
+        overwrite_partitions(summaries.select(*SUMMARIES.fieldNames()), self.path, "date")
+
+    def summaries(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, SUMMARIES).select(*SUMMARIES.fieldNames())
+
+
 class IncrementalIngestJob:
-    """The daily ingest run per arrival: recompute touched dates, replace them everywhere.
+    """The ingest of whatever samples arrive: windows, daily rows and documents stay current.
 
-    ``history`` and ``collection`` are the stores the recomputed dates replace;
-    dense per-day windows with their sample counts are kept in ``<root>/windows``.
+    Each arrival recomputes the dates it has samples of, from all their samples. Then the
+    documents of the first of these dates and of every later one are built anew, since
+    baselines and comparisons of later days look back on it, and replace those dates in
+    ``collection``; the recomputed windows replace theirs in ``history``.
+
+    Every step overwrites whole dates with rows derived from what the steps before it
+    stored, and the stream repeats an arrival that was not finished. So a stop between two
+    steps is repaired by the restart, and no arrival counts twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: HistoryStore,
                  collection: Docs.DocumentStore, rules: DataFrame, settings: Settings = DEFAULT,
                  encoder: E.Encoder | None = None):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.arrivals = SampleArrivals(spark, root)
-        self.windows_path = f"{root.rstrip('/')}/windows"
+        self.rollups = DailyRollups(spark, f"{self.root}/rollups")
+        self.windows_path = f"{self.root}/windows"
         self.history = history
         self.collection = collection
         self.rules = rules
@@ -138,32 +208,56 @@ class IncrementalIngestJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.arrivals.store_batch(batch, batch_id)
-        if not dates:
+        samples = self.arrivals.clean_of_dates(dates) if dates else None
+        if samples is None or samples.isEmpty():
             return
-        samples = self.arrivals.clean_of_dates(dates)
         hourly, rollup = W.hourly_and_daily(samples, self.settings)
         windows = W.dense_windows(hourly, self.settings, restart_each_day=True)
-        staging = new_run_dir(self.spark, "windows-staging")
-        windows.select(*DENSE_OUTPUT, "source_files").write.parquet(staging)
-        current = self.spark.read.parquet(staging)
-        overwrite_partitions(current.drop("source_files"), self.windows_path, "date")
-        stored = W.nan_to_null(self.history.scan(), STAT_COLUMNS)
-        scored = score_by_day(current, stored, self.rules, self.settings)
-        docs = Doc.union_documents(Doc.anomaly_documents(flagged(scored)),
-                                   Doc.summary_documents(R.summaries_from_rollup(rollup, self.settings)))
-        docs = Doc.dedup_documents(docs)
-        embedded = docs.join(E.embed_documents(docs, self.encoder), "id").select(*DOCUMENT_COLUMNS)
-        # The scores read the stored history, so the collection is written before
-        # the history partitions of these dates are replaced.
+        overwrite_partitions(windows.select(*DAY_WINDOWS.fieldNames()), self.windows_path, "date")
+        self.rollups.replace(rollup)
+        current = self._windows()
+        self.history.write(current.where(F.col("date").isin(dates)))
+        self.refresh_documents(dates[0])
+
+    def refresh_documents(self, since: dt.date) -> None:
+        """Build the documents of ``since`` and all later dates from the stored tables."""
+        first_needed = since - dt.timedelta(days=self.settings.baseline_days)
+        stored = W.nan_to_null(self.history.scan(), STAT_COLUMNS).where(F.col("date") >= F.lit(first_needed))
+        scored = score_by_day(self._windows().where(F.col("date") >= F.lit(since)), stored, self.rules, self.settings)
+        summaries = self.rollups.summaries_since(since, self.collection.scan(), self.settings)
+        docs = Doc.dedup_documents(Doc.union_documents(Doc.anomaly_documents(flagged(scored)), Doc.summary_documents(summaries)))
+        # Stored before they are encoded and once more after: both the encoder and the collection read them several times.
+        staging = new_run_dir(self.spark, "documents")
+        docs.write.parquet(f"{staging}/text")
+        docs = self.spark.read.schema(docs.schema).parquet(f"{staging}/text")
+        docs.join(E.embed_documents(docs, self.encoder), "id").select(*DOCUMENT_COLUMNS).write.parquet(f"{staging}/embedded")
+        embedded = self.spark.read.schema(Docs.DOCUMENTS).parquet(f"{staging}/embedded")
+        Docs.require_unique_ids(embedded, f"documents since {since}")
         self.collection.replace_dates(embedded)
-        self.history.write(current.drop("source_files"), staged=True)
+        remove_own_dir(self.spark, staging)
+
+    def _windows(self) -> DataFrame:
+        return read_or_empty(self.spark, self.windows_path, DAY_WINDOWS)
 
     def windows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.windows_path, DAY_WINDOWS).select(*DENSE_OUTPUT)
+        """The dense windows of all dates with samples."""
+        return self._windows().select(*DENSE_OUTPUT)
 
 
-# Stored per-day windows: the history columns plus the sample count.
-DAY_WINDOWS = StructType(list(WINDOW_HISTORY.fields) + [StructField("n_samples", LongType())])
+class ExportIngestJob(IncrementalIngestJob):
+    """The ingest of delivered CSV exports, each read by its own header.
+
+    Lines that cannot be parsed are kept in the quarantine; files that give no samples are
+    listed in ``<root>/files_without_samples`` with the columns they lack.
+    """
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        raw = delivered_samples(batch)
+        usable = S.to_clean(S.with_parsed(raw), "file_id")
+        (file_report(batch).join(usable, "file_id", "left_anti").withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(f"{self.root}/files_without_samples"))
+        super().handle(raw, batch_id)
 
 
 def streaming_window_stats(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -174,15 +268,36 @@ def streaming_window_stats(spark: SparkSession, tables_dir: str, settings: Setti
     return job.windows()
 
 
-def incremental_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
-                       encoder: E.Encoder | None = None) -> DataFrame:
-    """Per-day dense windows of every sample date after ingesting the table as a stream."""
-    root = new_run_dir(spark, "ingest-stream")
+def _ingest_stores(spark: SparkSession, tables_dir: str, root: str) -> tuple[HistoryStore, Docs.DocumentStore, DataFrame]:
+    """Copies of the stored windows and documents that an ingest may change, and the SLO rules."""
     history = HistoryStore(spark, f"{root}/history")
     history.write(read_table(spark, tables_dir, "window_history"))
     collection = Docs.DocumentStore(spark, f"{root}/collection")
     collection.write_all(read_table(spark, tables_dir, "metric_documents"))
-    rules = read_table(spark, tables_dir, "slo_rules")
-    job = IncrementalIngestJob(spark, root, history, collection, rules, settings, encoder)
+    return history, collection, read_table(spark, tables_dir, "slo_rules")
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+                       encoder: E.Encoder | None = None) -> DataFrame:
+    """Per-day dense windows of every sample date after ingesting the table as a stream."""
+    root = new_run_dir(spark, "ingest-stream")
+    job = IncrementalIngestJob(spark, root, *_ingest_stores(spark, tables_dir, root), settings, encoder)
     run_stream(sample_stream(spark, table_path(tables_dir, "metric_samples")), job.handle, f"{root}/checkpoint")
     return job.windows()
+
+
+def incremental_summaries(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily summaries after reading the samples as a stream, compared with stored earlier days."""
+    root = new_run_dir(spark, "summary-stream")
+    job = SummariesJob(spark, root, read_table(spark, tables_dir, "metric_documents"), settings)
+    run_stream(sample_stream(spark, table_path(tables_dir, "metric_samples")), job.handle, f"{root}/checkpoint")
+    return job.summaries()
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+               encoder: E.Encoder | None = None) -> DataFrame:
+    """The document collection after ingesting all delivered CSV exports as a stream."""
+    root = new_run_dir(spark, "export-stream")
+    job = ExportIngestJob(spark, root, *_ingest_stores(spark, tables_dir, root), settings, encoder)
+    run_stream(export_stream(spark, table_path(tables_dir, "export_files")), job.handle, f"{root}/checkpoint")
+    return job.collection.scan()
