@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import embed as E
 from pulsegrid.operators import search as Q
 from pulsegrid.operators.documents import metadata_json
-from pulsegrid.operators.lsh import approximate_nearest
 from pulsegrid.plans import inputs
 
 
@@ -87,8 +86,8 @@ def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approximate_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Approximate ten nearest documents per question (LSH candidates, exact re-rank)."""
-    return approximate_nearest(inputs.documents(spark, tables_dir), inputs.questions(spark, tables_dir), k)
+    """Ten nearest documents per question among those in the cells around it."""
+    return Q.approximate_nearest(inputs.documents(spark, tables_dir), inputs.questions(spark, tables_dir), k)
 
 
 _FILTERS_SQL = """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import answer as A
 from pulsegrid.operators import embed as E
 from pulsegrid.operators import search as Q
-from pulsegrid.operators.lsh import approximate_nearest
 
 
 def docs_frame(spark, vecs, types=None, services=None):
@@ -46,6 +45,38 @@ def test_exact_topk_matches_brute_force(spark):
     assert by_q[0][:2] == ["d005", "d007"]
 
 
+def test_blocks_of_any_size_give_the_same_hits(spark, monkeypatch):
+    """Many equal vectors, own filters and own k per question, with the smallest blocks and in one."""
+    rng = np.random.default_rng(8)
+    docs = rng.integers(0, 3, (120, 3)).astype(np.float32)
+    docs[:50] = docs[0]
+    services = [["a", "b", None][i % 3] for i in range(len(docs))]
+    qs = rng.integers(0, 3, (12, 3)).astype(np.float32)
+    asked = questions_frame(spark, qs).withColumns({
+        "service": F.when(F.col("query_id") % 3 == 1, "a").when(F.col("query_id") % 3 == 2, "nobody"), "top_k": F.col("query_id") + 1})
+    wanted = []
+    for i, q in enumerate(qs):
+        passing = [j for j in range(len(docs)) if i % 3 == 0 or i % 3 == 1 and services[j] == "a"]
+        d = ((docs - q) ** 2).sum(1)
+        best = sorted(passing, key=lambda j: (d[j], j))[:i + 1]
+        wanted += [(i, rank + 1, f"d{j:03d}", float(d[j])) for rank, j in enumerate(best)]
+    held = docs_frame(spark, docs, services=services)
+    for rows, at_once in ((1 << 20, 1 << 20), (7, 20)):
+        monkeypatch.setattr(Q, "BLOCK_DOCUMENTS", rows)
+        monkeypatch.setattr(Q, "BLOCK_QUESTIONS", rows)
+        monkeypatch.setattr(Q, "DISTANCES_AT_ONCE", at_once)
+        assert sorted(map(tuple, Q.nearest_documents(held, asked, F.col("top_k")).collect())) == wanted
+    assert Q.nearest_documents(held.limit(0), asked, 3).count() == Q.nearest_documents(held, asked.limit(0), 3).count() == 0
+
+
+def test_approximate_search_finds_enough_in_tiny_cells(spark):
+    docs = np.eye(6, dtype=np.float32)
+    held = docs_frame(spark, docs)
+    got = Q.approximate_nearest(held, questions_frame(spark, docs[:2]), 4, probed=1).collect()
+    assert sorted((r.query_id, r["rank"]) for r in got) == [(q, n) for q in (0, 1) for n in (1, 2, 3, 4)]
+    assert Q.approximate_nearest(held.limit(0), questions_frame(spark, docs), 4).count() == 0
+
+
 def test_filters_apply_before_ranking_and_k_above_matches(spark):
     rng = np.random.default_rng(4)
     docs = rng.standard_normal((50, 8)).astype(np.float32)
@@ -126,7 +157,7 @@ def test_approximate_topk_recall(spark):
     docs /= np.linalg.norm(docs, axis=1, keepdims=True)
     qs = (centers[:10] + 0.3 * rng.standard_normal((10, 32))).astype(np.float32)
     qs /= np.linalg.norm(qs, axis=1, keepdims=True)
-    got = approximate_nearest(docs_frame(spark, docs), questions_frame(spark, qs), 10, width=32).collect()
+    got = Q.approximate_nearest(docs_frame(spark, docs), questions_frame(spark, qs), 10).collect()
     truth = brute_force(docs, qs, 10)
     per_q = {}
     for r in got:
