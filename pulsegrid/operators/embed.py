@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,24 +46,20 @@ class HashingEncoder:
         self.width = width
         self.seed = seed
 
-    def encode_one(self, text: str | None) -> np.ndarray:
-        tokens = _TOKEN.findall((text or "").lower()) or [""]
-        h = np.fromiter((xxhash.xxh64_intdigest(t, seed=self.seed) for t in tokens),
-                        dtype=np.uint64, count=len(tokens))
-        idx = (h % np.uint64(self.width)).astype(np.int64)
-        sign = np.where((h >> np.uint64(63)) == 1, -1.0, 1.0)
-        vec = np.zeros(self.width, dtype=np.float64)
-        np.add.at(vec, idx, sign)
-        norm = np.sqrt(np.dot(vec, vec))
-        if norm == 0:
-            vec[int(h[0] % np.uint64(self.width))] = 1.0
-            norm = 1.0
-        return (vec / norm).astype(np.float32)
-
     def encode(self, texts: list[str]) -> np.ndarray:
-        if not len(texts):
-            return np.zeros((0, self.width), dtype=np.float32)
-        return np.stack([self.encode_one(t) for t in texts])
+        words = [_TOKEN.findall((text or "").lower()) or [""] for text in texts]
+        count = np.array(list(map(len, words)), np.int64)
+        number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        hashes = np.array([xxhash.xxh64_intdigest(word, seed=self.seed) for word in number], np.uint64)
+        bucket = (hashes % np.uint64(self.width)).astype(np.int64)
+        used = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, int(count.sum()))
+        cell = np.repeat(np.arange(len(texts)), count) * self.width + bucket[used]
+        sign = np.where(hashes >> np.uint64(63) == 1, -1.0, 1.0)[used]
+        vectors = np.bincount(cell, weights=sign, minlength=len(texts) * self.width).reshape(len(texts), self.width)
+        # Where all signs cancel out, the first word stands for the text.
+        empty = np.flatnonzero(~vectors.any(axis=1))
+        vectors[empty, bucket[used[(np.cumsum(count) - count)[empty]]]] = 1.0
+        return (vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]).astype(np.float32)
 
 
 def check_width(encoder: Encoder, expected: int = EMBEDDING_WIDTH) -> None:
@@ -85,6 +83,45 @@ def embed_column(df: DataFrame, key: str, text: str, encoder: Encoder,
     return df.select(key, text).mapInPandas(encode_batches, schema)
 
 
+def with_embeddings(docs: DataFrame, encoder: Encoder | None = None, text: str = "text") -> DataFrame:
+    """Add the column ``embedding``, the encoded ``text``; an existing one is replaced."""
+    encoder = encoder or HashingEncoder()
+    check_width(encoder)
+    docs = docs.drop("embedding")
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = np.asarray(encoder.encode(batch[text].to_pylist()), np.float32)
+            if vectors.shape != (batch.num_rows, encoder.width):
+                raise ValueError(f"encoder returned {vectors.shape}, expected {(batch.num_rows, encoder.width)}")
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * encoder.width
+            yield batch.append_column("embedding", pa.ListArray.from_arrays(ends, vectors.ravel()))
+
+    return docs.mapInArrow(encode_batches, StructType([*docs.schema.fields, StructField("embedding", ArrayType(FloatType()))]))
+
+
+#: Encoded to tell encoders apart.
+PROBE = "Which service had the highest p95 latency in prod on 2026-05-20?"
+
+
+class ForeignEncoder(ValueError):
+    """Vectors were written by another encoder than the one in use."""
+
+
+def fingerprint(encoder: Encoder) -> list[float]:
+    """What an encoder makes of one fixed text: equal for equal encoders, whatever they are called."""
+    return [float(x) for x in encoder.encode([PROBE])[0]]
+
+
+def require_encoder(encoder: Encoder, recorded: list[float] | None) -> None:
+    """Raise :class:`ForeignEncoder` unless ``recorded`` is this encoder's fingerprint, up to rounding."""
+    if recorded is None:
+        raise ForeignEncoder("the collection does not say which encoder filled it")
+    own = fingerprint(encoder)
+    if len(own) != len(recorded) or not np.allclose(own, recorded, atol=1e-3):
+        raise ForeignEncoder("the collection was filled by another encoder")
+
+
 def not_blank(text: Column) -> Column:
     """False for NULL, empty or white-space-only text."""
     return text.isNotNull() & ~text.rlike(f"^{WHITE_SPACE_CLASS}*$")

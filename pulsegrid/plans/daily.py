@@ -73,7 +73,8 @@ def daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries(spark, tables_dir).select(*SUMMARY_COLUMNS)
 
 
-def _daily_sql(body: str) -> str:
+def _daily_sql(body: str, earlier: str = "") -> str:
+    """``earlier`` adds rows of days before the samples to those that are compared."""
     return f"""WITH clean AS ({CLEAN_SAMPLES_SQL}),
 series AS (SELECT * FROM clean WHERE service IS NOT NULL AND environment IS NOT NULL AND region IS NOT NULL
            AND metric_name IS NOT NULL AND unit IS NOT NULL),
@@ -88,7 +89,7 @@ lagged AS (
   SELECT *, lag(mean, 1) OVER w AS prev1, lag(mean, 7) OVER w AS prev7,
          CASE WHEN count(mean) OVER f >= 7 THEN avg(mean) OVER f END AS roll_mean,
          CASE WHEN count(mean) OVER f >= 7 THEN stddev_samp(mean) OVER f END AS roll_std
-  FROM rollup
+  FROM (SELECT * FROM rollup {earlier})
   WINDOW w AS (PARTITION BY service, environment, region, metric_name ORDER BY date, unit, labels),
          f AS (PARTITION BY service, environment, region, metric_name ORDER BY date, unit, labels
                ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)),
@@ -118,6 +119,11 @@ DAILY_ROLLUP_SQL = _daily_sql("""SELECT date, service, environment, region, metr
 DAILY_SUMMARIES_SQL = _daily_sql("""SELECT date, service, environment, region, metric_name, unit, labels,
        n_samples, mean, p50, p95, max, d1_pct, d7_pct, trend, roll_mean, roll_std, zscore_28d, source_csv
 FROM dedup""")
+INCREMENTAL_SUMMARIES_SQL = _daily_sql("""SELECT date, service, environment, region, metric_name, unit, labels,
+       n_samples, mean, p50, p95, max, d1_pct, d7_pct, trend, roll_mean, roll_std, zscore_28d, source_csv
+FROM dedup WHERE n_samples IS NOT NULL""", """UNION ALL
+  SELECT date, service, environment, region, metric_name, unit, labels, NULL, mean, NULL, NULL, NULL, NULL
+  FROM metric_documents WHERE type = 'summary' AND NOT isnan(mean) AND date < (SELECT min(date) FROM rollup)""")
 
 _DAILY_KEY_SQL = "date, service, environment, region, metric_name, unit, labels"
 DAY_OVER_DAY_SQL = _daily_sql(f"SELECT {_DAILY_KEY_SQL}, mean, d1_pct FROM compared")

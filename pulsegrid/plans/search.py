@@ -9,6 +9,8 @@ from pulsegrid.operators import embed as E
 from pulsegrid.operators import search as Q
 from pulsegrid.operators.documents import metadata_json
 from pulsegrid.plans import inputs
+from pulsegrid.session import new_run_dir
+from pulsegrid.sources.documents import DocumentStore
 
 
 def live_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +74,30 @@ def batch_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_hits(spark, tables_dir)
 
 
+def search_texts(collection: DocumentStore, questions: DataFrame, encoder: E.Encoder | None = None) -> DataFrame:
+    """Search a collection with question texts: ``query_id, rank, id, distance, content``.
+
+    Questions are encoded here, so the collection must say that the same ``encoder`` filled
+    it; otherwise :class:`~pulsegrid.operators.embed.ForeignEncoder` is raised. Blank
+    questions are skipped; filters and ``top_k`` are each question's own.
+    """
+    encoder = encoder or E.HashingEncoder()
+    E.require_encoder(encoder, collection.recorded_encoder())
+    asked = E.with_embeddings(questions.where(E.not_blank(F.col("query"))), encoder, text="query")
+    documents = collection.scan()
+    hits = Q.nearest_documents(documents, asked, Q.clamp_k(F.col("top_k")), use_filters=True)
+    return hits.join(documents.select("id", F.col("text").alias("content")), "id").select("query_id", "rank", "id", "distance", "content")
+
+
+def text_search(spark: SparkSession, tables_dir: str, encoder: E.Encoder | None = None) -> DataFrame:
+    """All questions, searched by their text in a copy of the collection that the same encoder filled."""
+    encoder = encoder or E.HashingEncoder()
+    collection = DocumentStore(spark, new_run_dir(spark, "collection"))
+    collection.write_all(E.with_embeddings(inputs.documents(spark, tables_dir), encoder))
+    collection.record_encoder(E.fingerprint(encoder))
+    return search_texts(collection, inputs.questions(spark, tables_dir), encoder)
+
+
 def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search hits with display title, content and metadata JSON, in rank order."""
     docs = inputs.documents(spark, tables_dir)

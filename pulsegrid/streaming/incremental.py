@@ -226,12 +226,10 @@ class IncrementalIngestJob:
         scored = score_by_day(self._windows().where(F.col("date") >= F.lit(since)), stored, self.rules, self.settings)
         summaries = self.rollups.summaries_since(since, self.collection.scan(), self.settings)
         docs = Doc.dedup_documents(Doc.union_documents(Doc.anomaly_documents(flagged(scored)), Doc.summary_documents(summaries)))
-        # Stored before they are encoded and once more after: both the encoder and the collection read them several times.
+        # Stored once: the collection reads them several times, and each text is encoded once.
         staging = new_run_dir(self.spark, "documents")
-        docs.write.parquet(f"{staging}/text")
-        docs = self.spark.read.schema(docs.schema).parquet(f"{staging}/text")
-        docs.join(E.embed_documents(docs, self.encoder), "id").select(*DOCUMENT_COLUMNS).write.parquet(f"{staging}/embedded")
-        embedded = self.spark.read.schema(Docs.DOCUMENTS).parquet(f"{staging}/embedded")
+        E.with_embeddings(docs, self.encoder).select(*DOCUMENT_COLUMNS).write.parquet(staging)
+        embedded = self.spark.read.schema(Docs.DOCUMENTS).parquet(staging)
         Docs.require_unique_ids(embedded, f"documents since {since}")
         self.collection.replace_dates(embedded)
         remove_own_dir(self.spark, staging)

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pulsegrid.plans import daily, detection, documents, samples, search, store, windows
+from pulsegrid.plans import daily, detection, documents, reports, samples, search, store, windows
+from pulsegrid.streaming import incremental
 
 TABLES = ["metric_samples", "window_history", "slo_rules", "metric_documents", "doc_batches", "questions"]
 
@@ -49,6 +50,9 @@ CASES = [
     (search.vector_topk, search.VECTOR_TOPK_SQL),
     (search.filtered_topk, search.FILTERED_TOPK_SQL),
     (search.batch_topk, search.BATCH_TOPK_SQL),
+    (incremental.incremental_summaries, daily.INCREMENTAL_SUMMARIES_SQL),
+    (reports.threshold_tuning, reports.THRESHOLD_TUNING_SQL),
+    (reports.summary_vs_events, reports.SUMMARY_VS_EVENTS_SQL),
 ]
 
 
