@@ -29,57 +29,71 @@ def csv_fields(line: Column) -> Column:
     return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
 
 
+def header_line(content: Column) -> Column:
+    """The first line of a file that is not blank; empty without one."""
+    return F.regexp_extract(content, r"^(?: *\r?\n)*+([^\r\n]+)", 1)
+
+
 def missing_columns(header: Column) -> Column:
     """The required columns that a header lacks, in order; all of them for a NULL header."""
     names = F.coalesce(header, F.array().cast("array<string>"))
     return F.filter(F.array(*map(F.lit, REQUIRED_COLUMNS)), lambda name: ~F.array_contains(names, name))
 
 
+def column_places(header: Column) -> Column:
+    """Where a header names each sample column, from 1; 0 for columns it lacks. NULL when a required one is missing."""
+    places = F.transform(F.array(*map(F.lit, RAW_SAMPLE_COLUMNS)), lambda name: F.array_position(header, name).cast("int"))
+    return F.when(F.size(missing_columns(header)) == 0, places)
+
+
 def delivered_lines(files: DataFrame) -> DataFrame:
     """One row per line of delivered files, the header and blank lines left out.
 
     ``files`` holds a whole file in ``content``, with ``file_id`` and ``file_name``. Adds the
-    file's ``header`` as an array of names, and the ``line_number`` and text of each ``line``.
+    ``places`` of the sample columns, and the ``line_number`` and text of each ``line``.
+    Files that lack a required column give none.
     """
-    lines = files.select("file_id", "file_name", F.split("content", "\r?\n").alias("lines"))
-    first = F.get(F.filter("lines", lambda line: F.trim(line) != ""), F.lit(0))
-    return (lines.select("file_id", "file_name", first.alias("first"), csv_fields(first).alias("header"),
-                         F.posexplode("lines").alias("place", "line"))
+    first = header_line(F.col("content"))
+    # The one-row inline keeps the header from being taken apart again at every line.
+    once = F.struct(first.alias("first"), column_places(csv_fields(first)).alias("places"))
+    return (files.select("file_id", "file_name", "content", F.inline(F.array(once))).where(F.col("places").isNotNull())
+            .select("file_id", "file_name", "first", "places", F.posexplode(F.split("content", "\r?\n")).alias("place", "line"))
             .where((F.trim("line") != "") & (F.col("line") != F.col("first")))
-            .select("file_id", "file_name", "header", (F.col("place") + 1).alias("line_number"), "line"))
+            .select("file_id", "file_name", "places", (F.col("place") + 1).alias("line_number"), "line"))
 
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, header, line`` of the CSV files at ``path``, a file or a folder of them."""
+    """``file_name, places, line`` of the CSV files at ``path``, a file or a folder of them."""
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"))
     lines = lines.where(F.trim("value") != "")
-    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("first"))
+    headers = (lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("first"))
+               .withColumn("places", column_places(csv_fields(F.col("first")))).where(F.col("places").isNotNull()))
     return (lines.join(headers, "file").where(F.col("value") != F.col("first"))
-            .select("file_name", csv_fields(F.col("first")).alias("header"), F.col("value").alias("line")))
+            .select("file_name", "places", F.col("value").alias("line")))
 
 
 def samples_of_lines(lines: DataFrame) -> DataFrame:
-    """Raw samples of lines that know their file's ``header``: all values as text, by column name.
+    """Raw samples of lines that know the ``places`` of their columns: all values as text.
 
     An empty field is NULL, quoted or not. Without a ``source_csv`` column the file's name
     takes its place; other columns a file lacks are NULL, unknown ones are ignored. Columns
-    of ``lines`` other than ``header`` and ``line`` are kept.
+    of ``lines`` other than ``places`` and ``line`` are kept.
     """
-    def value(name: str) -> Column:
-        place = F.array_position("header", name)
+    columns = []
+    for i, name in enumerate(RAW_SAMPLE_COLUMNS):
+        place = F.col("places")[i]
         # Lines shorter than their header lack the last fields.
-        field = F.get("fields", (place - 1).cast("int"))
-        return F.when((place > 0) & (field != ""), field)
-
-    by_name = {name: value(name) for name in RAW_SAMPLE_COLUMNS}
-    by_name["source_csv"] = F.when(F.array_contains("header", "source_csv"), by_name["source_csv"]).otherwise(F.col("file_name"))
-    kept = [c for c in lines.columns if c not in ("header", "line")]
-    return (lines.where(F.size(missing_columns(F.col("header"))) == 0)
-            # The fields come out of a one-row inline, so they are not taken apart again for every column.
-            .select("*", F.inline(F.array(F.struct(csv_fields(F.col("line")).alias("fields")))))
-            .select(*kept, *[c.alias(name) for name, c in by_name.items()]))
+        field = F.get("fields", place - 1)
+        value = F.when((place > 0) & (field != ""), field)
+        if name == "source_csv":
+            value = F.when(place == 0, F.col("file_name")).otherwise(value)
+        columns.append(value.alias(name))
+    kept = [c for c in lines.columns if c not in ("places", "line")]
+    # The fields come out of a one-row inline, so they are not taken apart again for every column.
+    return (lines.select("*", F.inline(F.array(F.struct(csv_fields(F.col("line")).alias("fields")))))
+            .select(*kept, *columns))
 
 
 def delivered_samples(files: DataFrame) -> DataFrame:
@@ -95,7 +109,7 @@ def read_csv_samples(spark: SparkSession, path: str) -> DataFrame:
 
 def file_report(files: DataFrame) -> DataFrame:
     """Per delivered file, the required columns its header lacks (comma-joined) and its number of data lines."""
-    lines = F.filter(F.split("content", "\r?\n"), lambda line: F.trim(line) != "")
-    header = csv_fields(F.get(lines, F.lit(0)))
-    return files.select("file_id", "file_name", F.array_join(missing_columns(header), ",").alias("missing"),
-                        F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint").alias("lines"))
+    lines = F.size(F.filter(F.split("content", "\r?\n"), lambda line: F.trim(line) != ""))
+    missing = missing_columns(csv_fields(header_line(F.col("content"))))
+    return files.select("file_id", "file_name", F.array_join(missing, ",").alias("missing"),
+                        F.greatest(lines - 1, F.lit(0)).cast("bigint").alias("lines"))
