@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 CONTEXT_SEPARATOR = "\n\n---\n\n"
 DEFAULT_INSTRUCTION = (
@@ -31,6 +31,8 @@ NOT_CONFIGURED_NOTICE = (
 
 
 class Generator(Protocol):
+    """Answers prompts. A ``name`` that tells models and their settings apart keeps their stored answers apart."""
+
     def generate(self, prompts: list[str]) -> list[str]: ...
 
 
@@ -53,16 +55,18 @@ class ExtractiveGenerator:
 
 
 def assemble_context(hits: DataFrame) -> DataFrame:
-    """Per question: hit texts in ascending rank joined by a separator, and their count.
+    """Per question: hit texts in ascending rank joined by a separator, their count and their ids.
 
-    ``hits`` has ``query_id, rank, text``; a question holds at most k hits, so
+    ``hits`` has ``query_id, rank, text``, and ``id`` where the sources matter; a question holds at most k hits, so
     the per-question list is bounded by the largest k.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("rank", "text")))
+    source = F.col("id") if "id" in hits.columns else F.lit(None).cast("string").alias("id")
+    ordered = F.array_sort(F.collect_list(F.struct("rank", source, "text")))
     return hits.groupBy("query_id").agg(ordered.alias("_hits")).select(
         "query_id",
         F.size("_hits").cast("int").alias("hits"),
         F.array_join(F.transform("_hits", lambda h: h["text"]), CONTEXT_SEPARATOR).alias("context"),
+        F.transform("_hits", lambda h: h["id"]).alias("source_ids"),
     )
 
 
@@ -75,11 +79,15 @@ ANSWERS = StructType([
     StructField("query_id", LongType()),
     StructField("prompt_hash", StringType()),
     StructField("answer", StringType()),
+    StructField("source_ids", ArrayType(StringType())),
 ])
 
 
 def generate_answers(prompts: DataFrame, generator: Generator) -> DataFrame:
-    """One model call per prompt row: ``(query_id, prompt_hash, answer)``."""
+    """One model call per prompt row: ``(query_id, prompt_hash, answer, source_ids)``.
+
+    ``source_ids`` are the documents that the prompt's context quotes, in rank order.
+    """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -89,9 +97,9 @@ def generate_answers(prompts: DataFrame, generator: Generator) -> DataFrame:
             if len(answers) != len(pdf):
                 raise ValueError("generator returned a different number of answers than prompts")
             yield pd.DataFrame({"query_id": pdf["query_id"], "prompt_hash": pdf["prompt_hash"],
-                                "answer": list(answers)})
+                                "answer": list(answers), "source_ids": pdf["source_ids"]})
 
-    return prompts.select("query_id", "prompt_hash", "prompt").mapInPandas(call, ANSWERS)
+    return prompts.select("query_id", "prompt_hash", "prompt", "source_ids").mapInPandas(call, ANSWERS)
 
 
 def prompt_hash(prompt: Column) -> Column:
@@ -101,12 +109,14 @@ def prompt_hash(prompt: Column) -> Column:
 def answers_once(prompts: DataFrame, generator: Generator, store_path: str) -> DataFrame:
     """Answers for ``prompts``, calling the model only for prompts not answered before.
 
-    Stored answers live in ``store_path`` keyed by query and prompt hash. New
+    Stored answers live in ``store_path`` with their sources, keyed by query and prompt hash. New
     answers are written once (append) and then read back, so retried or
     repeated reads of the result never call the model again.
     """
     spark = prompts.sparkSession
     keyed = prompts.withColumn("prompt_hash", prompt_hash(F.col("prompt")))
+    if "source_ids" not in prompts.columns:
+        keyed = keyed.withColumn("source_ids", F.lit(None).cast("array<string>"))
     try:
         stored = spark.read.schema(ANSWERS).parquet(store_path)
     except AnalysisException as exc:

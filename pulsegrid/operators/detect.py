@@ -127,11 +127,15 @@ def slo_compliance(windows: DataFrame, rules: DataFrame) -> DataFrame:
     """Per UTC day and deployment with an objective: observed windows, breaches and compliance.
 
     Only windows holding samples count; unit and labels variants of a
-    deployment are counted together. compliance = 1 - breached / observed.
+    deployment are counted together. compliance = 1 - breached / observed; it is NULL, with
+    the status ``untestable``, where the objective names no known statistic or comparison.
     """
     looked = slo_lookup(windows.where(F.col("n_samples") > 0), rules).where(F.col("target").isNotNull())
     breached = slo_breach_flag(F.col("field"), F.col("op"), F.col("target"))
     out = looked.groupBy("date", *K4, "field", "op", "target").agg(
         F.count(F.lit(1)).alias("observed_windows"),
         F.count(F.when(breached, 1)).alias("breached_windows"))
-    return out.withColumn("compliance", 1 - F.col("breached_windows") / F.col("observed_windows"))
+    testable = (F.coalesce("field", F.lit("p95")).isin(STAT_COLUMNS) & F.coalesce("op", F.lit("<=")).isin("<=", ">=")
+                & ~F.isnan("target"))
+    return (out.withColumn("compliance", F.when(testable, 1 - F.col("breached_windows") / F.col("observed_windows")))
+            .withColumn("status", F.when(testable, "tested").otherwise("untestable")))

@@ -14,7 +14,7 @@ from pulsegrid.session import new_run_dir, shared_dir
 
 def answer_store(spark: SparkSession, generator: A.Generator) -> str:
     """Stable folder of stored answers for one generator, below the shared folder."""
-    return f"{shared_dir(spark)}/answers/{type(generator).__name__}"
+    return f"{shared_dir(spark)}/answers/{getattr(generator, 'name', type(generator).__name__)}"
 
 
 def hits_with_text(spark: SparkSession, tables_dir: str, hits: DataFrame | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def hits_with_text(spark: SparkSession, tables_dir: str, hits: DataFrame | None
 
 def assemble_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each question's hit texts joined in rank order."""
-    return A.assemble_context(hits_with_text(spark, tables_dir))
+    return A.assemble_context(hits_with_text(spark, tables_dir)).drop("source_ids")
 
 
 def prompts(spark: SparkSession, tables_dir: str, hits: DataFrame | None = None,
@@ -32,7 +32,7 @@ def prompts(spark: SparkSession, tables_dir: str, hits: DataFrame | None = None,
     ctx = A.assemble_context(hits_with_text(spark, tables_dir, hits))
     q = live_questions(spark, tables_dir).select("query_id", "query")
     return ctx.join(q, "query_id").select(
-        "query_id", "hits", A.build_prompt(F.col("context"), F.col("query"), instruction).alias("prompt"))
+        "query_id", "hits", "source_ids", A.build_prompt(F.col("context"), F.col("query"), instruction).alias("prompt"))
 
 
 def build_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,11 +71,9 @@ def _answer_table(spark: SparkSession, tables_dir: str, hits: DataFrame,
     hits.write.parquet(staged)
     hits = spark.read.schema(hits.schema).parquet(staged)
     live = live_questions(spark, tables_dir).select("query_id")
-    ids = hits.groupBy("query_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda h: h["id"]).alias("source_ids"))
     p = prompts(spark, tables_dir, hits)
     answered = A.answers_once(p, generator, answer_store(spark, generator))
-    out = live.join(ids, "query_id", "left").join(answered, "query_id", "left")
+    out = live.join(p.select("query_id", "source_ids"), "query_id", "left").join(answered, "query_id", "left")
     return out.select(
         "query_id",
         F.coalesce(F.col("source_ids"), F.array().cast("array<string>")).alias("source_ids"),

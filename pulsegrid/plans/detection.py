@@ -196,14 +196,14 @@ checked AS (
          CASE coalesce(r.field, 'p95') WHEN 'min' THEN o.min WHEN 'avg' THEN o.avg WHEN 'max' THEN o.max
               WHEN 'p50' THEN o.p50 WHEN 'p95' THEN o.p95 WHEN 'volatility' THEN o.volatility END AS actual
   FROM observed o JOIN rules r USING (service, metric_name) WHERE r.target IS NOT NULL)
-SELECT date, service, environment, region, metric_name, field, op, target, count(*) AS observed_windows,
-       count(*) FILTER (WHERE actual IS NOT NULL AND NOT isnan(actual) AND CASE coalesce(op, '<=')
-                          WHEN '<=' THEN actual > target WHEN '>=' THEN actual < target ELSE false END)
-         AS breached_windows,
-       1 - count(*) FILTER (WHERE actual IS NOT NULL AND NOT isnan(actual) AND CASE coalesce(op, '<=')
-                          WHEN '<=' THEN actual > target WHEN '>=' THEN actual < target ELSE false END) / count(*)
-         AS compliance
-FROM checked GROUP BY ALL""")
+SELECT *, CASE WHEN status = 'tested' THEN 1 - breached_windows / observed_windows END AS compliance
+FROM (
+  SELECT date, service, environment, region, metric_name, field, op, target, count(*) AS observed_windows,
+         count(*) FILTER (WHERE actual IS NOT NULL AND NOT isnan(actual) AND CASE coalesce(op, '<=')
+                            WHEN '<=' THEN actual > target WHEN '>=' THEN actual < target ELSE false END) AS breached_windows,
+         CASE WHEN coalesce(field, 'p95') IN ('min', 'avg', 'max', 'p50', 'p95', 'volatility') AND coalesce(op, '<=') IN ('<=', '>=')
+              THEN 'tested' ELSE 'untestable' END AS status
+  FROM checked GROUP BY date, service, environment, region, metric_name, field, op, target)""")
 
 
 def _scored_sql(select: str) -> str:

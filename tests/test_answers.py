@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import answer as A
+from pulsegrid.plans import answers as plans
 
 
 class CountingGenerator:
@@ -46,3 +47,22 @@ def test_context_joins_hits_in_rank_order(spark):
                                  "query_id long, rank int, text string")
     got = {r["query_id"]: (r["hits"], r["context"]) for r in A.assemble_context(hits).collect()}
     assert got == {1: (2, "first\n\n---\n\nsecond"), 2: (1, "only")}
+
+
+def test_answers_are_stored_with_their_sources(spark, scratch):
+    """Made-up documents; a question without hits has no sources and the fixed answer."""
+    docs = spark.createDataFrame(
+        [(f"d{i}", f"card {i}", [float(i), 1.0], "summary", "prod", "web", "r1") for i in range(12)],
+        "id string, text string, embedding array<float>, type string, environment string, service string, region string")
+    questions = spark.createDataFrame(
+        [(1, "why?", [3.0, 1.0], None, None, None, None, 5), (2, "who?", [3.0, 1.0], None, None, "nobody", None, 5), (3, " ", None, None, None, None, None, 5)],
+        "query_id bigint, query string, embedding array<float>, type string, environment string, service string, region string, top_k int")
+    docs.write.parquet(f"{scratch}/metric_documents.parquet")
+    questions.write.parquet(f"{scratch}/questions.parquet")
+    generator = CountingGenerator(f"{scratch}/calls.log")
+    generator.name = f"made-up-{os.path.basename(scratch)}"
+    got = {r.query_id: (r.source_ids, r.answer) for r in plans.question_answering(spark, scratch, generator).collect()}
+    assert got[1][0] == ["d3", "d2", "d4", "d1", "d5"] and got[1][1].startswith("answer ")
+    assert got[2] == ([], A.NO_DOCUMENTS_ANSWER) and set(got) == {1, 2} and calls(generator.log_path) == 1
+    stored = spark.read.parquet(plans.answer_store(spark, generator)).collect()
+    assert [(r.query_id, r.source_ids) for r in stored] == [(1, got[1][0])]
