@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators.detect import any_flag
+from pulsegrid.operators.windows import window_length, window_start
 from pulsegrid.schemas import K6
 
 INCIDENT_COLUMNS = K6 + ["incident_start", "incident_end", "date", "windows", "peak_zscore", "max_p95",
@@ -41,3 +42,26 @@ def incidents(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         count_of("slo_breached").alias("slo_breaches"),
     )
     return out.withColumn("date", F.to_date("incident_start")).select(*INCIDENT_COLUMNS)
+
+
+def silences(samples: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Runs of hours in which a deployment sent nothing, between its first hour and the last of all.
+
+    Samples are cut down to one row per deployment and hour before they are put in order, so
+    a service that sends most of them weighs no more than others. ``longest_before`` tells
+    an outage from a service that always reports rarely.
+    """
+    deployment = ["service", "environment", "region"]
+    hours = samples.select(*deployment, window_start(F.col("timestamp"), settings).alias("hour")).distinct()
+    step = window_length(settings)
+    last = hours.agg(F.max(F.unix_micros("hour"))).first()[0]
+    end = F.timestamp_micros(F.lit(last).cast("bigint")) + step
+    ordered = Window.partitionBy(*deployment).orderBy("hour")
+    following = hours.withColumn("next", F.lead("hour").over(ordered))
+    runs = following.select(*deployment, (F.col("hour") + step).alias("silent_from"), F.coalesce(F.col("next"), end).alias("silent_to"),
+                            F.col("next").isNull().alias("is_open")).where("silent_from < silent_to")
+    length = (F.unix_micros("silent_to") - F.unix_micros("silent_from")) / settings.window_micros
+    earlier = Window.partitionBy(*deployment).orderBy("silent_from").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("hours", length.cast("bigint"))
+    return runs.select(*deployment, "silent_from", "silent_to", "hours", "is_open",
+                       F.coalesce(F.max("hours").over(earlier), F.lit(0)).cast("bigint").alias("longest_before"))

@@ -9,8 +9,10 @@ from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators import detect as D
 from pulsegrid.operators import rollups as R
 from pulsegrid.operators import windows as W
+from pulsegrid.operators.incidents import silences
 from pulsegrid.plans import detection, inputs
 from pulsegrid.plans.daily import DAILY_SUMMARIES_SQL
+from pulsegrid.plans.samples import DROP_NULL_KEYS_SQL
 from pulsegrid.plans.ingest import rebuilt_documents
 from pulsegrid.schemas import K4, K6
 from pulsegrid.session import new_run_dir
@@ -53,6 +55,11 @@ def summary_vs_events(spark: SparkSession, tables_dir: str, settings: Settings =
                          (F.col("level_shifts") == 0).alias("agrees"))
 
 
+def service_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours without any sample of a service, which raise no anomaly by themselves."""
+    return silences(inputs.series_samples(spark, tables_dir))
+
+
 def compare_documents(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """``id, type, date, status`` of all documents stored or expected, by their card texts.
 
@@ -132,3 +139,20 @@ FROM ({DAILY_SUMMARIES_SQL}) LEFT JOIN (
          count(*) FILTER (WHERE slo_breached) AS slo_breaches
   FROM ({detection.EVENT_FILTER_SQL}) GROUP BY ALL) USING (date, service, environment, region, metric_name)
 """
+
+SERVICE_SILENCE_SQL = f"""
+WITH reports AS (SELECT DISTINCT service, environment, region, date_trunc('hour', timestamp) AS hour FROM ({DROP_NULL_KEYS_SQL})),
+every_hour AS (
+  SELECT service, environment, region, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS hour
+  FROM (SELECT service, environment, region, min(hour) AS first FROM reports GROUP BY ALL), (SELECT max(hour) AS last FROM reports)),
+silent AS (
+  SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY service, environment, region ORDER BY hour) AS run
+  FROM every_hour ANTI JOIN reports USING (service, environment, region, hour)),
+runs AS (
+  SELECT service, environment, region, min(hour) AS silent_from, max(hour) + INTERVAL 1 HOUR AS silent_to, count(*) AS hours,
+         max(hour) = any_value(last) AS is_open
+  FROM silent, (SELECT max(hour) AS last FROM reports) GROUP BY service, environment, region, run)
+SELECT *, coalesce(max(hours) OVER (PARTITION BY service, environment, region ORDER BY silent_from
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS longest_before
+FROM runs
+"""

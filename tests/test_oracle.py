@@ -53,6 +53,7 @@ CASES = [
     (incremental.incremental_summaries, daily.INCREMENTAL_SUMMARIES_SQL),
     (reports.threshold_tuning, reports.THRESHOLD_TUNING_SQL),
     (reports.summary_vs_events, reports.SUMMARY_VS_EVENTS_SQL),
+    (reports.service_silence, reports.SERVICE_SILENCE_SQL),
 ]
 
 
