@@ -65,3 +65,39 @@ def silences(samples: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     runs = runs.withColumn("hours", length.cast("bigint"))
     return runs.select(*deployment, "silent_from", "silent_to", "hours", "is_open",
                        F.coalesce(F.max("hours").over(earlier), F.lit(0)).cast("bigint").alias("longest_before"))
+
+
+def joint_anomalies(hours: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Pairs of services of one environment and region that are anomalous in the same hours.
+
+    ``hours`` has one row per ``environment, region, service, win_start`` with ``flagged``.
+    ``lift`` above 1 means more often together than by chance. ``a_first`` counts the hours
+    in which b starts after an hour in which a was flagged, ``b_first`` the reverse.
+    """
+    place = ["environment", "region"]
+    step = window_length(settings)
+    observed = hours.groupBy(*place).agg(F.count_distinct("win_start").alias("hours"))
+    flagged = hours.where("flagged").select(*place, "service", "win_start")
+    before = F.lag("win_start").over(Window.partitionBy(*place, "service").orderBy("win_start"))
+    flagged = flagged.withColumn("starts", ~F.coalesce(before == F.col("win_start") - step, F.lit(False)))
+
+    one = flagged.select(*place, "win_start", F.col("service").alias("service_a"))
+    other = flagged.select(*place, "win_start", F.col("service").alias("service_b"), "starts")
+    pair = [*place, "service_a", "service_b"]
+    both = one.join(other, [*place, "win_start"]).where("service_a < service_b").select(
+        *pair, F.lit(1).alias("both"), F.lit(0).alias("a_first"), F.lit(0).alias("b_first"))
+    followed = (one.withColumn("win_start", F.col("win_start") + step).join(other.where("starts"), [*place, "win_start"])
+                .where("service_a != service_b"))
+    a_leads = F.col("service_a") < F.col("service_b")
+    followed = followed.select(
+        *place, F.least("service_a", "service_b").alias("service_a"), F.greatest("service_a", "service_b").alias("service_b"),
+        F.lit(0).alias("both"), a_leads.cast("int").alias("a_first"), (~a_leads).cast("int").alias("b_first"))
+    pairs = both.unionByName(followed).groupBy(*pair).agg(
+        F.sum("both").alias("hours_both"), F.sum("a_first").alias("a_first"), F.sum("b_first").alias("b_first")).where("hours_both > 0")
+
+    totals = flagged.groupBy(*place, "service").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(totals.select(*place, F.col("service").alias(f"service_{side}"), F.col("n").alias(f"hours_{side}")),
+                           [*place, f"service_{side}"])
+    lift = F.col("hours_both") * F.col("hours") / (F.col("hours_a") * F.col("hours_b"))
+    return pairs.join(observed, place).select(*pair, "hours_a", "hours_b", "hours_both", lift.alias("lift"), "a_first", "b_first")

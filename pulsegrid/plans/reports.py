@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, Settings
 from pulsegrid.operators import detect as D
+from pulsegrid.operators import incidents as I
 from pulsegrid.operators import rollups as R
 from pulsegrid.operators import windows as W
-from pulsegrid.operators.incidents import silences
-from pulsegrid.plans import detection, inputs
+from pulsegrid.operators.forecast import saturation_forecasts
+from pulsegrid.plans import daily, detection, inputs
 from pulsegrid.plans.daily import DAILY_SUMMARIES_SQL
 from pulsegrid.plans.samples import DROP_NULL_KEYS_SQL
+from pulsegrid.plans.windows import GAP_FILL_SQL
 from pulsegrid.plans.ingest import rebuilt_documents
 from pulsegrid.schemas import K4, K6
 from pulsegrid.session import new_run_dir
@@ -57,7 +59,23 @@ def summary_vs_events(spark: SparkSession, tables_dir: str, settings: Settings =
 
 def service_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours without any sample of a service, which raise no anomaly by themselves."""
-    return silences(inputs.series_samples(spark, tables_dir))
+    return I.silences(inputs.series_samples(spark, tables_dir))
+
+
+def joint_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services that are anomalous in the same hours, and which of them tends to start first."""
+    hours = detection.scored(spark, tables_dir).groupBy("environment", "region", "service", "win_start").agg(
+        F.coalesce(F.bool_or(D.any_flag()), F.lit(False)).alias("flagged"))
+    # Stored once, since flagged hours are needed on both sides of the pairs.
+    stored_at = new_run_dir(spark, "flagged-hours")
+    hours.write.parquet(stored_at)
+    return I.joint_anomalies(spark.read.schema(hours.schema).parquet(stored_at))
+
+
+def saturation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each percent metric will reach its saturation level, by the trend of its last four weeks."""
+    return saturation_forecasts(daily.summaries(spark, tables_dir)).select(
+        *K4, "last_date", "days", "slope", "level", "days_left")
 
 
 def compare_documents(stored: DataFrame, expected: DataFrame) -> DataFrame:
@@ -156,3 +174,32 @@ SELECT *, coalesce(max(hours) OVER (PARTITION BY service, environment, region OR
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS longest_before
 FROM runs
 """
+
+JOINT_ANOMALIES_SQL = f"""
+WITH flagged AS (SELECT DISTINCT environment, region, service, win_start FROM ({detection.EVENT_FILTER_SQL})),
+starts AS (SELECT f.*, NOT EXISTS (SELECT 1 FROM flagged p WHERE p.environment = f.environment AND p.region = f.region
+                                   AND p.service = f.service AND p.win_start = f.win_start - INTERVAL 1 HOUR) AS starts FROM flagged f),
+totals AS (SELECT environment, region, service, count(*) AS n FROM flagged GROUP BY ALL),
+observed AS (SELECT environment, region, count(DISTINCT win_start) AS hours FROM ({GAP_FILL_SQL}) GROUP BY ALL),
+pairs AS (SELECT a.environment, a.region, a.service AS service_a, b.service AS service_b, count(*) AS hours_both
+          FROM flagged a JOIN flagged b USING (environment, region, win_start) WHERE a.service < b.service GROUP BY ALL),
+led AS (SELECT a.environment, a.region, a.service AS leader, b.service AS follower, count(*) AS n FROM flagged a JOIN starts b
+        ON a.environment = b.environment AND a.region = b.region AND b.win_start = a.win_start + INTERVAL 1 HOUR AND b.starts GROUP BY ALL)
+SELECT p.environment, p.region, service_a, service_b, a.n AS hours_a, b.n AS hours_b, hours_both,
+       hours_both * hours / (a.n * b.n) AS lift, coalesce(x.n, 0) AS a_first, coalesce(y.n, 0) AS b_first
+FROM pairs p JOIN observed USING (environment, region)
+JOIN totals a ON a.environment = p.environment AND a.region = p.region AND a.service = service_a
+JOIN totals b ON b.environment = p.environment AND b.region = p.region AND b.service = service_b
+LEFT JOIN led x ON x.environment = p.environment AND x.region = p.region AND x.leader = service_a AND x.follower = service_b
+LEFT JOIN led y ON y.environment = p.environment AND y.region = p.region AND y.leader = service_b AND y.follower = service_a
+"""
+
+SATURATION_FORECAST_SQL = f"""
+WITH usable AS (SELECT *, max(date) OVER (PARTITION BY service, environment, region, metric_name) AS last_date
+                FROM ({DAILY_SUMMARIES_SQL}) WHERE suffix(metric_name, '_percent') AND isfinite(p95)),
+lines AS (SELECT service, environment, region, metric_name, last_date, count(*) AS days,
+                 regr_slope(p95, date_diff('day', last_date, date)) AS slope,
+                 regr_intercept(p95, date_diff('day', last_date, date)) AS level
+          FROM usable WHERE date > last_date - 28 GROUP BY ALL HAVING count(*) >= 7)
+SELECT *, CASE WHEN level >= 85.0 THEN 0.0 WHEN slope >= 1e-6 THEN (85.0 - level) / slope END AS days_left FROM lines
+"""

@@ -54,6 +54,8 @@ CASES = [
     (reports.threshold_tuning, reports.THRESHOLD_TUNING_SQL),
     (reports.summary_vs_events, reports.SUMMARY_VS_EVENTS_SQL),
     (reports.service_silence, reports.SERVICE_SILENCE_SQL),
+    (reports.joint_anomalies, reports.JOINT_ANOMALIES_SQL),
+    (reports.saturation_forecast, reports.SATURATION_FORECAST_SQL),
 ]
 
 

@@ -91,3 +91,30 @@ def test_word_hashing_matches_one_text_at_a_time():
         if not vector.any():
             vector[hashes[0] % 7] = 1
         assert np.allclose(got, vector / np.linalg.norm(vector), atol=1e-6)
+
+
+def test_forecast_counts_calendar_days(spark):
+    from pulsegrid.operators.forecast import saturation_forecasts
+    series = {"rising_percent": {d: 70.0 + d for d in range(7)}, "gap_percent": {d: 60.0 + d for d in (0, 1, 2, 5, 7, 8, 9)},
+              "full_percent": dict.fromkeys(range(7), 85.0), "flat_percent": dict.fromkeys(range(9), 40.0), "short_percent": {d: 80.0 for d in range(6)},
+              "old_percent": {0: 1.0, **{d: 50.0 + d for d in range(27, 34)}}, "latency_ms": {d: 70.0 + d for d in range(9)},
+              "odd_percent": {**{d: 70.0 + d for d in range(7)}, 7: float("inf"), 8: float("nan"), 9: None}}
+    rows = [("web", "prod", "eu", metric, DAY + dt.timedelta(d), v) for metric, days in series.items() for d, v in days.items()]
+    got = {r.metric_name: r for r in saturation_forecasts(spark.createDataFrame(
+        rows, "service string, environment string, region string, metric_name string, date date, p95 double")).collect()}
+    assert set(got) == {"rising_percent", "gap_percent", "full_percent", "flat_percent", "old_percent", "odd_percent"}
+    for metric, days, slope, level, left in [("rising_percent", 7, 1, 76, 9), ("gap_percent", 7, 1, 69, 16), ("full_percent", 7, 0, 85, 0),
+                                             ("flat_percent", 9, 0, 40, None), ("old_percent", 7, 1, 83, 2), ("odd_percent", 7, 1, 76, 9)]:
+        r = got[metric]
+        assert (r.days, r.slope, r.level) == (days, pytest.approx(slope), pytest.approx(level))
+        assert r.days_left == (None if left is None else pytest.approx(left))
+
+
+def test_joint_anomalies_tell_who_starts_first(spark):
+    from pulsegrid.operators.incidents import joint_anomalies
+    start = dt.datetime(2026, 5, 20)
+    flagged = {"api": {1, 2, 3, 7}, "db": {0, 1, 2, 6, 7}, "web": {9}}
+    rows = [("prod", "eu", s, start + dt.timedelta(hours=h), h in hours) for s, hours in flagged.items() for h in range(10)]
+    hours = spark.createDataFrame(rows, "environment string, region string, service string, win_start timestamp, flagged boolean")
+    # api starts at 1 and 7, each time an hour after db.
+    assert [tuple(r)[2:] for r in joint_anomalies(hours).collect()] == [("api", "db", 4, 5, 3, pytest.approx(1.5), 0, 2)]
