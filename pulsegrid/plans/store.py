@@ -8,6 +8,7 @@ store and returns the stored result as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.plans import inputs
 from pulsegrid.plans.windows import dense
@@ -17,6 +18,7 @@ from pulsegrid.sources import documents as Docs
 from pulsegrid.sources.history import HistoryStore
 from pulsegrid.sources.storage import read_or_empty
 from pulsegrid.sources.tables import read_table, table_path
+from pulsegrid.sources.versions import VersionedCollection
 
 
 def document_store_copy(spark: SparkSession, tables_dir: str) -> Docs.DocumentStore:
@@ -56,6 +58,27 @@ def document_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan()
 
 
+def collection_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each batch changed, applied in order to a collection that keeps its versions.
+
+    One row per batch: its ``status``, the collection's ``version`` after it, its documents
+    that were new, changed or unchanged, and the number of documents in that version.
+    """
+    batches = inputs.doc_batches(spark, tables_dir)
+    store = VersionedCollection(spark, new_run_dir(spark, "versions"))
+    latest = store.upsert(inputs.documents(spark, tables_dir))
+    # One entry per delivered batch.
+    rows = []
+    for r in Docs.batch_validity(batches).orderBy("batch_id").collect():
+        if r["valid"]:
+            latest = store.upsert(batches.where(F.col("batch_id") == r["batch_id"]), latest.version)
+            rows.append((r["batch_id"], "applied", *latest[:4], latest.documents))
+        else:
+            rows.append((r["batch_id"], "rejected", latest.version, 0, 0, 0, latest.documents))
+    return spark.createDataFrame(
+        rows, "batch_id bigint, status string, version bigint, inserted bigint, changed bigint, unchanged bigint, documents bigint")
+
+
 def replace_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection after replacing every date that receives new documents."""
     store = document_store_copy(spark, tables_dir)
@@ -100,3 +123,19 @@ SELECT * FROM metric_documents WHERE id NOT IN (SELECT id FROM doc_batches)
 """
 
 DOCUMENT_SCAN_SQL = "SELECT * FROM metric_documents"
+
+_CONTENT_SQL = "(" + ", ".join(c for c in DOCUMENT_COLUMNS if c not in ("id", "embedding")) + ")"
+
+COLLECTION_VERSIONS_SQL = f"""
+WITH batches AS (SELECT batch_id, count(*) = count(DISTINCT id) AS valid FROM doc_batches GROUP BY ALL),
+entries AS (SELECT -1::BIGINT AS batch_id, id, {_CONTENT_SQL} AS content FROM metric_documents WHERE id IS NOT NULL
+            UNION ALL SELECT batch_id, id, {_CONTENT_SQL} FROM doc_batches SEMI JOIN (FROM batches WHERE valid) USING (batch_id)),
+steps AS (SELECT batch_id, row_number() OVER w = 1 AS added, content IS NOT DISTINCT FROM lag(content) OVER w AS same
+          FROM entries WINDOW w AS (PARTITION BY id ORDER BY batch_id)),
+counted AS (SELECT batch_id, count(*) FILTER (WHERE added) AS inserted, count(*) FILTER (WHERE NOT added AND NOT same) AS changed,
+                   count(*) FILTER (WHERE NOT added AND same) AS unchanged FROM steps WHERE batch_id >= 0 GROUP BY ALL)
+SELECT batch_id, if(valid, 'applied', 'rejected') AS status, count(*) FILTER (WHERE valid) OVER w AS version,
+       coalesce(inserted, 0) AS inserted, coalesce(changed, 0) AS changed, coalesce(unchanged, 0) AS unchanged,
+       (SELECT count(*) FROM metric_documents WHERE id IS NOT NULL) + coalesce(sum(inserted) OVER w, 0) AS documents
+FROM batches LEFT JOIN counted USING (batch_id) WINDOW w AS (ORDER BY batch_id)
+"""

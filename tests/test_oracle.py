@@ -46,6 +46,7 @@ CASES = [
     (store.document_upsert, store.DOCUMENT_UPSERT_SQL),
     (store.replace_dates, store.REPLACE_DATES_SQL),
     (store.document_delete, store.DOCUMENT_DELETE_SQL),
+    (store.collection_versions, store.COLLECTION_VERSIONS_SQL),
     (search.metadata_filter, search.METADATA_FILTER_SQL),
     (search.vector_topk, search.VECTOR_TOPK_SQL),
     (search.filtered_topk, search.FILTERED_TOPK_SQL),
