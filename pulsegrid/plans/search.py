@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import embed as E
+from pulsegrid.operators import retrieval
 from pulsegrid.operators import search as Q
 from pulsegrid.operators.documents import metadata_json
+from pulsegrid.operators.hybrid import hybrid_hits
 from pulsegrid.plans import inputs
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources.documents import DocumentStore
@@ -74,6 +76,17 @@ def batch_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_hits(spark, tables_dir)
 
 
+def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-blank question's best documents by its exact words and its vector together."""
+    return hybrid_hits(inputs.documents(spark, tables_dir), live_questions(spark, tables_dir), Q.clamp_k(F.col("top_k")))
+
+
+def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each question finds the documents it names, and whether its filters or the ranking are at fault."""
+    return retrieval.retrieval_quality(inputs.documents(spark, tables_dir), live_questions(spark, tables_dir),
+                                       batch_hits(spark, tables_dir), Q.clamp_k(F.col("top_k")))
+
+
 def search_texts(collection: DocumentStore, questions: DataFrame, encoder: E.Encoder | None = None) -> DataFrame:
     """Search a collection with question texts: ``query_id, rank, id, distance, content``.
 
@@ -154,3 +167,41 @@ SELECT query_id, rank, id, distance FROM (
   FROM questions q JOIN metric_documents d ON {_FILTERS_SQL}
   WHERE NOT regexp_full_match(q.query, '\\s*') AND q.embedding IS NOT NULL) WHERE rank <= k
 """
+
+HYBRID_SEARCH_SQL = f"""
+WITH docs AS (SELECT *, list_transform(regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{Nd}}_-]+'), lambda w: lower(w)) AS words FROM metric_documents),
+size AS (SELECT count(*) AS docs, avg(len(words)) AS average FROM docs),
+held AS (SELECT id, word, count(*) AS f, any_value(len(words)) AS length FROM (SELECT id, words, unnest(words) AS word FROM docs) GROUP BY id, word),
+holders AS (SELECT word, count(*) AS n FROM held GROUP BY word),
+asked AS (SELECT *, least(greatest(coalesce(top_k, 10), 5), 50) AS k FROM questions WHERE NOT regexp_full_match(query, '\\s*')),
+terms AS (SELECT DISTINCT query_id, lower(unnest(regexp_extract_all(query, '[\\p{{L}}\\p{{Nd}}_-]+'))) AS word FROM asked),
+sums AS (SELECT query_id, id, sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / average)) AS total
+         FROM terms JOIN held USING (word) JOIN holders USING (word), size GROUP BY query_id, id),
+pairs AS (SELECT q.query_id, q.k, d.id, coalesce(total, 0) AS total, coalesce(1 - {_DISTANCE_SQL} / 2, 0) AS vector
+          FROM asked q JOIN docs d ON {_FILTERS_SQL} LEFT JOIN sums s ON s.query_id = q.query_id AND s.id = d.id),
+scaled AS (SELECT *, coalesce(total / nullif(max(total) OVER (PARTITION BY query_id), 0), 0) AS lexical FROM pairs)
+SELECT query_id, rank, id, (lexical + vector) / 2 AS score, lexical, vector FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY floor((lexical + vector) / 2 * 1e9 + 0.5) DESC, id) AS INTEGER) AS rank FROM scaled)
+WHERE rank <= k
+"""
+
+_NAMED_SQL = "regexp_matches(query, '(^|[^A-Za-z0-9_-])' || regexp_escape({}) || '($|[^A-Za-z0-9_-])')"
+
+RETRIEVAL_QUALITY_SQL = f"""
+WITH asked AS (SELECT *, CAST(least(greatest(coalesce(top_k, 10), 5), 50) AS INTEGER) AS k FROM questions WHERE NOT regexp_full_match(query, '\\s*')),
+days AS (SELECT DISTINCT query_id, day FROM (SELECT query_id, query, substr(query, CAST(unnest(generate_series(1, length(query))) AS BIGINT), 10) AS day FROM asked)
+         WHERE regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast(day AS DATE) IS NOT NULL AND {_NAMED_SQL.format("day")}),
+named AS (
+  SELECT q.*, (SELECT coalesce(list(DISTINCT service), []) FROM metric_documents WHERE trim(service) <> '' AND {_NAMED_SQL.format("service")}) AS services,
+         (SELECT coalesce(list(DISTINCT metric_name), []) FROM metric_documents WHERE trim(metric_name) <> '' AND {_NAMED_SQL.format("metric_name")}) AS metrics,
+         (SELECT coalesce(list(CAST(day AS DATE)), []) FROM days WHERE days.query_id = q.query_id) AS dates FROM asked q),
+pairs AS (
+  SELECT q.query_id, q.k, h.rank, d.id IS NOT NULL AS fits, coalesce({_FILTERS_SQL}, false) AS passes
+  FROM (FROM named WHERE len(services) + len(metrics) + len(dates) > 0) q LEFT JOIN metric_documents d
+    ON (len(services) = 0 OR list_contains(services, d.service)) AND (len(metrics) = 0 OR list_contains(metrics, d.metric_name))
+       AND (len(dates) = 0 OR list_contains(dates, d.date))
+  LEFT JOIN ({BATCH_TOPK_SQL}) h ON h.query_id = q.query_id AND h.id = d.id),
+counted AS (SELECT query_id, k, count(*) FILTER (WHERE fits) AS relevant, count(*) FILTER (WHERE fits AND passes) AS reachable,
+                   count(rank) AS found, min(rank) AS first_rank FROM pairs GROUP BY ALL)
+SELECT *, CASE WHEN reachable > 0 THEN found / least(k, reachable) END AS recall FROM counted
+"""

@@ -51,6 +51,7 @@ CASES = [
     (search.vector_topk, search.VECTOR_TOPK_SQL),
     (search.filtered_topk, search.FILTERED_TOPK_SQL),
     (search.batch_topk, search.BATCH_TOPK_SQL),
+    (search.hybrid_search, search.HYBRID_SEARCH_SQL),
     (incremental.incremental_summaries, daily.INCREMENTAL_SUMMARIES_SQL),
     (reports.threshold_tuning, reports.THRESHOLD_TUNING_SQL),
     (reports.summary_vs_events, reports.SUMMARY_VS_EVENTS_SQL),
@@ -112,3 +113,11 @@ def test_job_matches_sql(spark, sf001, duck, job, sql):
     assert len(a) == len(b)
     bad = [(x, y) for x, y in zip(a, b) if not all(close(p, q) for p, q in zip(x, y))]
     assert not bad, bad[:3]
+
+
+def test_retrieval_quality_matches_sql(spark, sf001, duck):
+    # Compared row by row, since pandas would turn missing ranks into NaN.
+    got = search.retrieval_quality(spark, sf001)
+    want = duck.execute(f"SELECT {', '.join(got.columns)} FROM ({search.RETRIEVAL_QUALITY_SQL})").fetchall()
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) > 5 and sorted(rows) == sorted(want)
