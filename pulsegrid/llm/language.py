@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.staging import Staging
+from pulsegrid.llm.staging import Staging, free_name
 from pulsegrid.sources.tables import read_table
 
 #: Labelled documents of each language that the model learns from, about; a larger
@@ -32,8 +32,10 @@ WIDTH = 24
 SMOOTHING = 0.1
 #: Probability of a letter that is no piece by itself.
 FLOOR = 1e-7
-#: Distinct words whose scores a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Memory for the words whose scores a task remembers, at about a hundred bytes a word besides its letters.
+REMEMBERED_BYTES = 48 << 20
+#: New words scored in one step.
+WORDS_AT_ONCE = 8192
 TEXTS_AT_ONCE = 250
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -214,8 +216,8 @@ def _expectation(model: LanguageModel):
     return expect
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` to documents, from their whole ``text`` alone.
+def identify(docs: DataFrame, model: LanguageModel, pred: str = "lang_pred", score: str = "lang_score") -> DataFrame:
+    """Add the columns ``pred`` and ``score`` to documents, from their whole ``text`` alone.
 
     The score is the language's share of the text's probability, all languages being
     equally likely beforehand. A text that is null or has no letter is ``und`` with score
@@ -223,17 +225,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     def predict(batches):
         known: dict[str, int] = {}
-        table = np.zeros((0, len(model.languages)))
+        table, held = np.zeros((0, len(model.languages))), 0
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             texts = [letter_words(text) for text in batch["text"].to_pylist()]
             new = list(set().union(*texts).difference(known))
-            if len(known) > REMEMBERED_WORDS:
-                known, table, new = {}, table[:0], list(set().union(*texts))
+            if held > REMEMBERED_BYTES:
+                known, table, held, new = {}, table[:0], 0, list(set().union(*texts))
+            held += sum(map(len, new)) + 100 * len(new)
             if new:
                 first = len(known)
                 known.update(zip(new, range(first, first + len(new))))
                 table = _grown(table, len(known))
-                table[first:len(known)] = word_scores(model.lattice, model.probabilities, new)
+                for at in range(0, len(new), WORDS_AT_ONCE):
+                    some = new[at:at + WORDS_AT_ONCE]
+                    table[first + at:first + at + len(some)] = word_scores(model.lattice, model.probabilities, some)
             names, scores = [], []
             for words in texts:
                 if not model.languages or not any(c.isalpha() for w in words for c in w):
@@ -244,11 +249,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = int(total.argmax())
                 names.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield (batch.append_column("lang_pred", pa.array(names, pa.string()))
-                   .append_column("lang_score", pa.array(scores, pa.float64())))
+            yield (batch.append_column(pred, pa.array(names, pa.string()))
+                   .append_column(score, pa.array(scores, pa.float64())))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(predict, f"{fields}, lang_pred string, lang_score double")
+    return docs.mapInArrow(predict, f"{fields}, `{pred}` string, `{score}` double")
 
 
 def _grown(table: np.ndarray, rows: int) -> np.ndarray:
@@ -265,8 +270,9 @@ def piece_vocabulary(folder: str | None = None) -> str:
 
 def keep_identified(docs: DataFrame, model_file: str, least: float = 0.5) -> DataFrame:
     """The documents whose language is recognised with a score of ``least`` or more."""
-    judged = identify(docs, train(docs, model_file))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= least)).select(*docs.columns)
+    pred, score = (free_name(docs, name) for name in ("lang_pred", "lang_score"))
+    judged = identify(docs, train(docs, model_file), pred, score)
+    return judged.where((F.col(pred) != UNKNOWN) & (F.col(score) >= least)).drop(pred, score)
 
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ This is an exact set-similarity join over the word sets of lines. Words are orde
 rarity; two lines that overlap enough must then share a word among the first few of each,
 so only those are joined. Pairs of too different length, of places that leave too few
 words to share, or of too different parity bitmaps are dropped before the full word sets
-are compared. None of these filters can lose a pair.
+are compared, and two lines with the same rarest word are compared only there. None of these
+filters can lose a pair.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.staging import Staging
+from pulsegrid.llm.staging import Staging, free_name
 from pulsegrid.llm.words import Words, mix, row_bounds, text_words
 from pulsegrid.sources.tables import read_table
 
-#: Lines of fewer words are everyday fragments and are left alone.
+#: Lines of fewer words are everyday fragments and stay in the documents.
 MIN_WORDS = 5
 #: Jaccard similarity of word sets, in percent, from which two lines count as the same.
 PERCENT = 80
@@ -35,7 +36,7 @@ SLICE_LINES = 2048
 #: Words looked up in one step of the exact comparison.
 WORDS_AT_ONCE = 1 << 21
 
-POSTING = np.dtype([("word", "<u8"), ("line", "<u8"), ("parity", "<u8"), ("size", "<i4"), ("place", "<i4")])
+POSTING = np.dtype([("word", "<u8"), ("line", "<u8"), ("parity", "<u8"), ("rarest", "<u8"), ("size", "<i4"), ("place", "<i4")])
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -99,7 +100,7 @@ def _postings(words: Words, ranks: np.ndarray, percent: int) -> np.ndarray:
     n_words, ids = _line_ids(words)
     _, first = np.unique(ids, return_index=True)
     chosen = np.zeros(words.rows, bool)
-    chosen[first] = n_words[first] >= MIN_WORDS
+    chosen[first] = n_words[first] > 0
     pick = chosen[words.row]
     line, word = words.row[pick], words.hash[pick]
     rank = ranks[(word & np.uint64(CELLS - 1)).astype(np.intp)]
@@ -117,9 +118,9 @@ def _postings(words: Words, ranks: np.ndarray, percent: int) -> np.ndarray:
     prefix = size - -(-percent * size // 100) + 1
     # A word seen once in all texts joins nothing.
     use = (place < prefix[line]) & (rank > 0)
-    line = line[use]
+    line, word = line[use], word[use]
     out = np.empty(len(line), POSTING)
-    for name, values in (("word", word[use]), ("line", ids[line]), ("parity", parity[line]),
+    for name, values in (("word", word), ("line", ids[line]), ("parity", parity[line]), ("rarest", word[np.searchsorted(line, line)]),
                          ("size", size[line]), ("place", place[use])):
         out[name] = values
     return out
@@ -135,7 +136,7 @@ def _with_partner(found: np.ndarray, percent: int) -> np.ndarray:
     fresh = np.ones(len(found), bool)
     fresh[1:] = (found["word"][1:] != found["word"][:-1]) | (found["line"][1:] != found["line"][:-1])
     found = found[fresh]
-    word, _, parity, size, place = (found[name] for name in POSTING.names)
+    word, _, parity, rarest, size, place = (found[name] for name in POSTING.names)
     group = np.cumsum(np.concatenate((np.zeros(1, np.int64), word[1:] != word[:-1]))) if len(word) else word
     met = np.zeros(len(found), bool)
     a, distance = np.arange(len(found)), 1
@@ -145,6 +146,7 @@ def _with_partner(found: np.ndarray, percent: int) -> np.ndarray:
         near = (word[a] == word[b]) & (100 * size[a] >= percent * size[b])
         a, b = a[near], b[near]
         ok = _may_match(size[a], size[b], place[a], place[b], parity[a] ^ parity[b], percent)
+        ok &= (rarest[a] != rarest[b]) | (rarest[a] == word[a])
         met[a[ok]] = met[b[ok]] = True
         distance += 1
         if distance & (distance - 1) == 0:
@@ -320,58 +322,71 @@ def _linked(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("name").agg(F.sum("n_links").alias("n_links"), F.min(F.struct("doc_id", "line")).alias("linked")))
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Judge every line that holds a word: one row per document and line.
-
-    ``docs`` needs ``doc_id`` and ``text``; further columns are ignored, null ids left out.
-    Texts are split at line feeds and words compared with A-Z lower-cased. A line is a
-    repeat when an earlier one (by document id, then line number) has a word set whose
-    Jaccard similarity is ``percent`` or more; lines under five words never are. Returns
-    ``doc_id, line`` (from 0)``, n_words, n_links`` (other different lines like it)``,
-    first_doc_id, first_line`` (the earliest line like it, or itself) and ``kept``.
-    """
+def _judged_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of :func:`repeated_lines`, with each line's ``name``."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
     staging = Staging(docs.sparkSession, "repeated-lines")
     lines = staging.put(_lines(docs))
     ranks = word_ranks(docs)
     meetings = staging.put(_meetings(docs, ranks, percent))
-    long_lines = lines.where(F.col("n_words") >= MIN_WORDS)
-    firsts = staging.put(long_lines.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first")))
+    firsts = staging.put(lines.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first")))
     wanted = firsts.join(meetings.select("name").distinct(), "name").select("name", "first.doc_id", "first.line")
     linked = _linked(meetings, staging.put(_word_sets(docs, wanted, ranks)), percent)
     judged = firsts.join(linked, "name", "left").select("name", F.least("first", "linked").alias("first"), "n_links")
-    own = F.struct(F.col("doc_id"), F.col("line"))
-    return (lines.join(judged.withColumn("long", F.lit(MIN_WORDS)),
-                       (lines["name"] == judged["name"]) & (lines["n_words"] >= F.col("long")), "left")
-            .withColumn("first", F.coalesce("first", own))
-            .select("doc_id", "line", "n_words", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
-                    (F.col("first") == own).alias("kept")))
+    return lines.join(judged, "name").select(
+        "name", "doc_id", "line", "n_words", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
+        (F.col("first") == F.struct("doc_id", "line")).alias("kept"))
+
+
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Judge every line that holds a word: one row per document and line.
+
+    ``docs`` needs ``doc_id`` and ``text``; further columns are ignored, null ids left out.
+    Texts are split at line feeds and words compared with A-Z lower-cased. A line is a
+    repeat when an earlier one (by document id, then line number) has a word set whose
+    Jaccard similarity is ``percent`` or more. Returns ``doc_id, line`` (from 0)``, n_words,
+    n_links`` (other different lines like it)``, first_doc_id, first_line`` (the earliest
+    line like it, or itself) and ``kept``. Where several texts have one id, all their lines
+    are judged, and equal lines at one place of them count as the same line.
+    """
+    return _judged_lines(docs, percent).drop("name")
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without their repeated lines; a document left without words is dropped.
+def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents without their repeated lines of ``min_words`` or more.
 
-    Documents that had no words to begin with stay as they are. Where there is a column
-    ``n_chars``, it follows the new text.
+    A document that would lose ``percent`` of its words or more is itself a copy of earlier
+    texts and goes whole, so no scraps of copies stay. Documents without words, text or id
+    stay as they are. Where there is a column ``n_chars``, it follows the new text.
     """
-    judged = repeated_lines(docs, percent)
-    gone = judged.where("not kept").groupBy(F.col("doc_id").alias("cut_id")).agg(
-        F.collect_set("line").alias("cut_lines"))
+    gone = _judged_lines(docs, percent).where(~F.col("kept") & (F.col("n_words") >= min_words))
+    key, cuts = (free_name(docs, name) for name in ("cut_id", "cut_lines"))
+    gone = gone.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("line", "name")).alias(cuts))
 
     def cut(batches):
         for batch in batches:
-            texts = []
-            for text, lines in zip(batch["text"].to_pylist(), batch["cut_lines"].to_pylist()):
-                if lines is not None:
-                    lines = set(lines)
-                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in lines)
-                texts.append(text)
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-
-    joined = docs.join(gone, docs["doc_id"] == gone["cut_id"], "left").drop("cut_id")
-    out = (joined.mapInArrow(cut, joined.schema)
-           .where(F.col("cut_lines").isNull() | F.col("text").rlike(r"[^ \t-\r]")).drop("cut_lines"))
+            place = batch.schema.get_field_index("text")
+            listed = batch[cuts]
+            affected = np.flatnonzero(pc.and_(listed.is_valid(), batch["text"].is_valid()).to_numpy(zero_copy_only=False))
+            texts, stays = batch["text"].to_pylist(), np.ones(batch.num_rows, bool)
+            lines, row, number = _split(batch["text"].take(pa.array(affected)))
+            size, name = np.zeros(len(lines), np.int64), np.zeros(len(lines), np.uint64)
+            for words in text_words(lines):
+                part = slice(words.first, words.first + words.rows)
+                size[part], name[part] = _line_ids(words)
+            bounds = row_bounds(row, len(affected))
+            for k, at in enumerate(affected.tolist()):
+                own = slice(bounds[k], bounds[k + 1])
+                # A line is known by place and words, as another text may have the same id.
+                repeated = {(c["line"], c["name"]) for c in listed[at].as_py()}
+                out = np.array([pair in repeated for pair in zip(number[own].tolist(), name[own].view(np.int64).tolist())])
+                stays[at] = 100 * size[own][out].sum() < percent * max(size[own].sum(), 1)
+                texts[at] = "\n".join(x for x, gone in zip(texts[at].split("\n"), out) if not gone)
+            yield batch.set_column(place, "text", pa.array(texts, pa.string())).filter(pa.array(stays))
+
+    joined = docs.join(gone, docs["doc_id"] == gone[key], "left").drop(key)
+    out = joined.mapInArrow(cut, joined.schema).drop(cuts)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

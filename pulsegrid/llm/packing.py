@@ -27,8 +27,8 @@ from pulsegrid.sources.tables import read_table
 CAPACITY = 4096
 #: Token that closes every document.
 END = 1
-#: Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Memory for the words whose tokens a task remembers, at about 150 bytes a word besides its letters.
+REMEMBERED_BYTES = 72 << 20
 TEXTS_AT_ONCE = 250
 
 
@@ -63,11 +63,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known: dict[bytes, bytes] = {}
+        held = 0
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             texts = [_words(text or b"") for text in batch["text"].cast(pa.binary()).to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
+            if held > REMEMBERED_BYTES:
                 known.clear()
+                held = 0
             new = list(set().union(*texts).difference(known))
+            held += 2 * sum(map(len, new)) + 150 * len(new)
             encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
             rows = []

@@ -8,6 +8,14 @@ from pulsegrid.session import new_run_dir
 from pulsegrid.sources.storage import remove_own_dir
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where the table has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Staging:
     """The tables one run of a job writes below ``spark.checkpoint.dir``.
 

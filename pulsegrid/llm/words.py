@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are hashed in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 21
@@ -64,6 +65,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def pieces(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of at most about ``size`` bytes of text; a longer text is a piece of its own."""
+    ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(int(np.searchsorted(ends, before + size, "right")), first + 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 class Words(NamedTuple):
     """The words of consecutive texts, in order."""
 

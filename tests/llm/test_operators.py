@@ -1,12 +1,14 @@
 """Small made-up texts against plain Python versions, with null, empty, repeated and extra values."""
 
 import datetime as dt
+import random
 import re
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pulsegrid.llm import (
     components, decontaminate, fertility, language, linedup, neardup, packing, passages, personal_data, pitman_yor,
@@ -120,9 +122,8 @@ def test_repeated_lines_match_all_pairs(docs, nothing):
     lines = [(i, k, set(line.encode().lower().split()), len(line.encode().split()))
              for i, t in sorted(TEXTS.items()) if t for k, line in enumerate(t.split("\n")) if line.encode().split()]
     expected = {}
-    for at, (i, k, words, n) in enumerate(lines):
-        expected[i, k] = n < 5 or not any(
-            m >= 5 and 100 * len(words & w) >= 80 * len(words | w) for _, _, w, m in lines[:at])
+    for at, (i, k, words, _) in enumerate(lines):
+        expected[i, k] = not any(100 * len(words & w) >= 80 * len(words | w) for _, _, w, _ in lines[:at])
     assert {(r.doc_id, r.line): r.kept for r in linedup.repeated_lines(docs).collect()} == expected
     left = {r.doc_id: r.text for r in linedup.drop_repeated_lines(docs).collect()}
     assert 2 not in left and 3 not in left and left[9] == "one two" and left[5] is None
@@ -264,3 +265,48 @@ def test_lists_are_judged_at_fetch_time(spark):
     got = {r.page_id: (r.lists, r.kept) for r in url_lists.judge_captures(captures, entries).collect()}
     assert got == {i: (lists, not lists) for i, (_, _, lists) in enumerate(visits)}
     assert url_lists.judge_captures(captures, entries.limit(0)).where("kept").count() == len(visits)
+
+
+def test_random_lines_are_linked_as_by_all_pairs(spark):
+    # Made-up lines of few different words, so that most have several partners and share rare ones.
+    rng = random.Random(5)
+    texts = {}
+    for i in range(150):
+        lines = [[f"w{min(int(rng.expovariate(0.08)), 60)}" for _ in range(rng.choice((1, 2, 4, 5, 9, 20)))] for _ in range(4)]
+        if i % 3:
+            near = texts[i - 1].split("\n")[0].split()
+            near[rng.randrange(len(near))] = rng.choice(("w1", f"once{i}"))
+            lines[2] = near
+        texts[i] = "\n".join(map(" ".join, lines))
+    lines = {(i, k): line for i, t in texts.items() for k, line in enumerate(t.split("\n"))}
+    sets = {line: set(line.split()) for line in lines.values()}
+    similar = {a: {b for b in sets if b != a and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])} for a in sets}
+    first = {}
+    for place in sorted(lines):
+        first.setdefault(lines[place], place)
+    expected = {p: (len(similar[x]), min([first[x], *(first[y] for y in similar[x])])) for p, x in lines.items()}
+    got = linedup.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line): (r.n_links, (r.first_doc_id, r.first_line)) for r in got} == expected
+    assert sum(n for n, _ in expected.values()) > 50
+
+
+def test_lines_are_cut_from_their_own_text_only(spark):
+    # Made-up documents: repeated ids, a missing text, and columns named like those the job adds.
+    a, b, c, d = (" ".join(story(s, 9)) for s in (21, 22, 23, 24))
+    rows = [(1, a + "\n" + b, 1), (2, c, 2), (2, a + "\n" + d, 3), (2, None, 4), (None, a, 5), (3, "x y\nx y\n" + c + "\nz", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cut_lines long").withColumn("CUT_ID", F.lit("own"))
+    left = {r.cut_lines: r.text for r in linedup.drop_repeated_lines(docs).where("CUT_ID = 'own'").collect()}
+    assert left == {1: a + "\n" + b, 2: c, 3: d, 4: None, 5: a, 6: "x y\nx y\nz"}
+
+
+def test_copies_leave_no_scraps(spark):
+    lines = [" ".join(story(s, 12)) for s in range(30, 40)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[:9], "an ending of its own"])), (3, "\n".join([lines[0], "own words"] + [" ".join(story(50, 20))]))],
+                                 "doc_id long, text string")
+    assert {r.doc_id: len(r.text.split()) for r in linedup.drop_repeated_lines(docs).collect()} == {1: 120, 3: 22}
+
+
+def test_language_columns_of_the_input_are_kept(docs):
+    named = docs.select("doc_id", "text", "lang", F.lit("own").alias("lang_pred"), F.lit("own").alias("lang_score"))
+    kept = language.keep_identified(named, language.piece_vocabulary())
+    assert kept.columns == named.columns and {(r.lang_pred, r.lang_score) for r in kept.collect()} == {("own", "own")}
