@@ -64,19 +64,9 @@ def collection_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per batch: its ``status``, the collection's ``version`` after it, its documents
     that were new, changed or unchanged, and the number of documents in that version.
     """
-    batches = inputs.doc_batches(spark, tables_dir)
     store = VersionedCollection(spark, new_run_dir(spark, "versions"))
-    latest = store.upsert(inputs.documents(spark, tables_dir))
-    # One entry per delivered batch.
-    rows = []
-    for r in Docs.batch_validity(batches).orderBy("batch_id").collect():
-        if r["valid"]:
-            latest = store.upsert(batches.where(F.col("batch_id") == r["batch_id"]), latest.version)
-            rows.append((r["batch_id"], "applied", *latest[:4], latest.documents))
-        else:
-            rows.append((r["batch_id"], "rejected", latest.version, 0, 0, 0, latest.documents))
-    return spark.createDataFrame(
-        rows, "batch_id bigint, status string, version bigint, inserted bigint, changed bigint, unchanged bigint, documents bigint")
+    store.upsert(inputs.documents(spark, tables_dir))
+    return store.upsert_all(inputs.doc_batches(spark, tables_dir))
 
 
 def replace_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
