@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.search import DISTANCES_AT_ONCE, FILTER_FIELDS, filter_codes, filter_tests, join_blocks, vectors_of
+from pulsegrid.operators.search import DISTANCES_AT_ONCE, FILTER_FIELDS, filter_codes, filter_tests, join_blocks, squared_distances, vectors_of
 
 WORD = r"[\p{L}\p{Nd}_-]+"
 #: Scores this close count as equal.
@@ -100,7 +100,7 @@ def _best_hits(questions: pa.Table, documents: pa.Table, average: float) -> pa.T
             # Vectors are compared in rounded steps here; what may still be among the best is measured exactly.
             reach = -np.partition(-score, most - 1, axis=1)[:, most - 1]
             q, d = np.nonzero((score >= reach[:, None] - 2 * TIE) & (score > -np.inf))
-            exact = np.concatenate([np.zeros(0), *(((asked[first + q[i:i + 65536]] - held[d[i:i + 65536]]) ** 2).sum(1) for i in range(0, len(q), 65536))])
+            exact = squared_distances(asked, held, first + q, d)
             vector, lexical = np.nan_to_num(1 - exact / 2), lexical[q, d]
             score = (lexical + vector) / 2
             order = np.lexsort((d, -np.floor(score / TIE + 0.5), q))

@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +168,21 @@ def test_approximate_topk_recall(spark):
     recalls = [len(per_q.get(q, set()) & set(ids)) / 10 for q, ids in truth.items()]
     assert all(len(per_q[q]) == 10 for q in truth)
     assert np.mean(recalls) >= 0.9 and min(recalls) >= 0.5
+
+
+def test_a_block_of_ties_needs_little_memory():
+    documents, questions = 2000, 100
+    vectors = np.zeros((documents, 384), np.float32)
+    vectors[np.arange(documents), np.arange(documents) % 383] = 1 + np.arange(documents) // 383 * 1e-7
+    asked = np.zeros((questions, 384), np.float32)
+    asked[:, 383] = 1
+    column = lambda v: pa.ListArray.from_arrays(np.arange(len(v) + 1, dtype=np.int32) * 384, v.ravel())
+    held = pa.table({"id": [f"{i:05d}" for i in range(documents)], "embedding": column(vectors), **{f: ["a"] * documents for f in Q.FILTER_FIELDS}})
+    wanted = pa.table({"query_id": np.arange(questions), "embedding": column(asked), "k": pa.array([5] * questions, pa.int32()),
+                       **{f"f_{f}": pa.nulls(questions, pa.string()) for f in Q.FILTER_FIELDS}})
+    tracemalloc.start()
+    found = Q._best_of_block(wanted, held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["id"].to_pylist()[:5] == ["00000", "00001", "00002", "00003", "00004"] and found.num_rows == 500
+    assert peak < 100 << 20
