@@ -33,8 +33,6 @@ PATTERNS = {
 }
 RULES = ("email", "ip", "card", "phone")
 
-#: Candidates the trees learn from, about; more are sampled by a hash of their text and place.
-TRAINING_CANDIDATES = 20_000
 #: Share of the held-out candidates above the threshold that the rules must confirm.
 PRECISION = 0.98
 FEATURES = ("length", "digits", "letters", "separators", "groups", "longest_run", "leading_plus", "at_sign",
@@ -85,7 +83,8 @@ def scan(docs: DataFrame) -> DataFrame:
                        *(_found(F.col("text"), kind).alias(f"found_{kind}") for kind in PATTERNS))
 
 
-def _features(spans: DataFrame) -> DataFrame:
+def _measured(spans: DataFrame) -> DataFrame:
+    """Add the ``FEATURES`` of each candidate."""
     match, before = F.col("match"), F.col("before")
     count = lambda pattern: F.length(F.regexp_replace(match, pattern, "")).cast("double")
     runs = F.filter(F.split(match, "[^0-9]+"), lambda r: r != "")
@@ -100,10 +99,26 @@ def _features(spans: DataFrame) -> DataFrame:
         "after_letter": before.rlike(r"\p{L}$").cast("double"),
         "before_letter": before.rlike(r"\p{L}\s$").cast("double"),
     }
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spans.withColumns(columns)).drop(*FEATURES)
+    return spans.withColumns(columns)
 
 
-def train(spans: DataFrame) -> tuple[GBTClassificationModel, float] | None:
+def _assembled(measured: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(measured).drop(*FEATURES)
+
+
+def examples(known: DataFrame) -> DataFrame:
+    """All candidates of the strict kinds as ``features, label, held_out, n``.
+
+    Those with equal features count as one example of weight ``n``, which teaches the same.
+    A quarter, chosen by a hash of text and place, is held out to calibrate the threshold.
+    """
+    label = F.col("confirmed").cast("double").alias("label")
+    held_out = (F.pmod(F.xxhash64("match", "row", "start"), F.lit(4)) == 0).alias("held_out")
+    counted = _measured(known).groupBy(*FEATURES, label, held_out).agg(F.count("*").cast("double").alias("n"))
+    return _assembled(counted)
+
+
+def train(spans: DataFrame, staging: Staging) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees and their threshold, or nothing when the rules confirm or refute too little.
 
     The strict kinds are the examples: confirmed ones against those their rule turns down.
@@ -112,13 +127,11 @@ def train(spans: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     total, confirmed = known.agg(F.count("*"), F.count_if("confirmed")).first()
     if min(confirmed, total - confirmed) < 20:
         return None
-    place = F.pmod(F.xxhash64("match", "row", "start"), F.lit(1 << 20))
-    chosen = _features(known.where(place < int((1 << 20) * min(1.0, TRAINING_CANDIDATES / total)))).select(
-        "features", F.col("confirmed").cast("double").alias("label"), (place % 4 == 0).alias("held_out"))
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(chosen.where("not held_out").coalesce(1))
-    scored = (model.transform(chosen.where("held_out"))
-              .select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
-              .groupBy("score").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("score")).collect())
+    known = staging.put(examples(known))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="n").fit(known.where("not held_out"))
+    scored = (model.transform(known.where("held_out"))
+              .select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label", "n")
+              .groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect())
     threshold, good, n = None, 0.0, 0
     for r in scored:
         good, n = good + r["good"], n + r["n"]
@@ -139,11 +152,11 @@ def find_personal_data(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     scanned = staging.put(scan(docs))
     spans = staging.put(candidates(scanned))
     strict = spans.where("confirmed").select("row", "kind", "start", "end", F.lit(1.0).alias("score"))
-    learned = train(spans)
+    learned = train(spans, staging)
     if learned is None:
         return scanned.select("doc_id", "row"), strict
     model, threshold = learned
-    wide = model.transform(_features(spans.where(~F.col("kind").isin(*RULES)))).select(
+    wide = model.transform(_assembled(_measured(spans.where(~F.col("kind").isin(*RULES))))).select(
         "row", "kind", "start", "end", vector_to_array("probability")[1].alias("score")).where(F.col("score") >= threshold)
     # The latest end among the rule's spans that begin earlier tells whether one reaches in.
     both = strict.withColumn("strict", F.lit(True)).unionByName(wide.withColumn("strict", F.lit(False)))

@@ -310,3 +310,11 @@ def test_language_columns_of_the_input_are_kept(docs):
     named = docs.select("doc_id", "text", "lang", F.lit("own").alias("lang_pred"), F.lit("own").alias("lang_score"))
     kept = language.keep_identified(named, language.piece_vocabulary())
     assert kept.columns == named.columns and {(r.lang_pred, r.lang_score) for r in kept.collect()} == {("own", "own")}
+
+
+def test_trees_learn_from_every_candidate(spark):
+    # Made-up candidates, not personal data.
+    known = spark.range(60_000).selectExpr("id as row", "'card' as kind", "0L as start", "19L as end", "cast(4000000000000 + id as string) as match",
+                                           "'no ' as before", "id % 3 = 0 as confirmed")
+    counted = personal_data.examples(known).groupBy("label").agg(F.sum("n").alias("n"))
+    assert {r["label"]: r["n"] for r in counted.collect()} == {0.0: 40_000, 1.0: 20_000}
