@@ -58,7 +58,7 @@ class SampleArrivals:
         """Store one micro-batch idempotently and return the UTC dates of its clean rows."""
         parsed = S.with_parsed(S.bind_raw(batch))
         bad = F.col("_ts").isNull() | F.col("_value").isNull()
-        staged = parsed.select(
+        staged = S.without_parsed_text(parsed, bad).select(
             *RAW_SAMPLE_COLUMNS, "_ts", "_value",
             F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("outcome"),
             F.when(bad, F.lit(None).cast("date")).otherwise(F.to_date("_ts")).alias("sample_date"),

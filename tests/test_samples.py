@@ -98,3 +98,12 @@ def test_store_samples_writes_clean_and_quarantine_beside_each_other(spark, scra
     S.store_samples(df, f"{scratch}/samples")
     assert S.read_stored_clean(spark, f"{scratch}/samples").count() == 1
     assert S.read_stored_quarantine(spark, f"{scratch}/samples").count() == 1
+
+
+def test_usable_rows_are_stored_without_the_text_they_were_parsed_from(spark, scratch):
+    rows = raw(spark, [{"timestamp": "2026-05-04T10:15:00Z", "metric_value": "1.5"}, {"timestamp": "2026-05-04T10:15:00Z", "metric_value": "bad"}])
+    S.store_samples(rows, f"{scratch}/samples")
+    stored = {r["outcome"]: (r["timestamp"], r["metric_value"]) for r in spark.read.parquet(f"{scratch}/samples").collect()}
+    assert stored == {"clean": (None, None), "quarantine": ("2026-05-04T10:15:00Z", "bad")}
+    assert S.read_stored_clean(spark, f"{scratch}/samples").collect() == S.clean_samples(rows).collect()
+    assert S.read_stored_quarantine(spark, f"{scratch}/samples").collect() == S.quarantine_samples(rows).collect()
