@@ -253,6 +253,32 @@ def test_pitman_yor_scores(docs, nothing):
     assert pitman_yor.score_texts(nothing, "true").count() == 0
 
 
+def test_words_are_predicted_from_the_word_before(spark):
+    # Made-up texts in which every word has one successor.
+    texts = [(i, " ".join(f"{w}{i % 5}" for w in ("ka", "lo", "mi", "ten"))) for i in range(200)]
+    texts += [(1000, "ka1 lo1 mi1 ten1"), (1001, "lo1 ka1 ten1 mi1")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    rows = {r.doc_id: r for r in pitman_yor.score_texts(docs, "doc_id < 1000").collect()}
+    assert rows[1000].base_score == pytest.approx(rows[1001].base_score)
+    assert rows[1000].score > rows[1001].score + 4
+    # The first word is one of five, and the others are all but certain.
+    assert -1.2 < rows[1000].score < np.log10(1 / 5)
+
+
+def test_word_pairs_count_across_word_lists(spark, monkeypatch):
+    # Made-up words.
+    texts = [(i, " ".join(story(100 + i % 30, 30))) for i in range(60)] + [(1000, "unheard"), (1001, ""), (1002, None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    whole = {r.doc_id: r for r in pitman_yor.score_texts(docs, "doc_id < 1000").collect()}
+    monkeypatch.setattr(pitman_yor, "BUCKET_ROWS", 64)
+    monkeypatch.setattr(pitman_yor, "CHUNK_BYTES", 1000)
+    cut = {r.doc_id: r for r in pitman_yor.score_texts(docs, "doc_id < 1000").collect()}
+    assert whole.keys() == cut.keys() == dict(texts).keys()
+    for i, row in whole.items():
+        assert row[:4] == cut[i][:4] and row.base_score == pytest.approx(cut[i].base_score)
+        assert row.score == pytest.approx(cut[i].score, rel=0.1)
+
+
 def test_lists_are_judged_at_fetch_time(spark):
     day = lambda d: dt.date(2024, 1, d)
     entries = spark.createDataFrame([
