@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.search import DISTANCES_AT_ONCE, FILTER_FIELDS, filter_codes, filter_tests, join_blocks, squared_distances, vectors_of
+from pulsegrid.operators.search import (
+    DISTANCES_AT_ONCE, FILTER_FIELDS, filter_codes, filter_tests, join_blocks, rough_product, squared_distances, vectors_of)
 
 WORD = r"[\p{L}\p{Nd}_-]+"
 #: Scores this close count as equal.
@@ -73,8 +74,10 @@ def _best_words(questions: pa.Table, documents: pa.Table, average: float) -> pa.
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; NaN where there is none."""
-    out = np.full((len(column), width), np.nan)
     known = column.is_valid().to_numpy()
+    if known.all():
+        return vectors_of(column)
+    out = np.full((len(column), width), np.nan, column.type.value_type.to_pandas_dtype())
     if known.any():
         out[known] = vectors_of(column.filter(pa.array(known)))
     return out
@@ -86,20 +89,24 @@ def _best_hits(questions: pa.Table, documents: pa.Table, average: float) -> pa.T
     if questions.num_rows and documents.num_rows:
         ids = documents["id"].to_pylist()
         # Python orders texts by code point.
-        documents = documents.take(sorted(range(len(ids)), key=ids.__getitem__))
+        by_id = np.array(sorted(range(len(ids)), key=ids.__getitem__))
         width = max(pc.max(pc.list_value_length(t["embedding"])).as_py() or 0 for t in (questions, documents))
-        asked, held = _matrix(questions["embedding"], width), _matrix(documents["embedding"], width)
+        asked, held, error = rough_product(_matrix(questions["embedding"], width), _matrix(documents["embedding"], width)[by_id])
+        documents = documents.drop_columns("embedding").take(by_id)
         k, best = questions["k"].to_numpy(), questions["best"].to_numpy()
         square = np.einsum("ij,ij->i", held, held)
+        longest = np.fmax.reduce(square, initial=0)
         for first, total, passes in _lexical(questions, documents, average):
             some = slice(first, first + len(total))
             lexical = total / np.where(best[some] > 0, best[some], 1)[:, None]
-            near = 1 - (square + np.einsum("ij,ij->i", asked[some], asked[some])[:, None] - 2 * asked[some] @ held.T) / 2
+            own = np.einsum("ij,ij->i", asked[some], asked[some])
+            near = 1 - (square + own[:, None] - 2 * asked[some] @ held.T) / 2
             score = np.where(passes, (lexical + np.nan_to_num(near)) / 2, -np.inf)
             most = min(int(k[some].max()), len(held))
             # Vectors are compared in rounded steps here; what may still be among the best is measured exactly.
             reach = -np.partition(-score, most - 1, axis=1)[:, most - 1]
-            q, d = np.nonzero((score >= reach[:, None] - 2 * TIE) & (score > -np.inf))
+            reach -= 2 * TIE + error * np.nan_to_num(longest + own)
+            q, d = np.nonzero((score >= reach[:, None]) & (score > -np.inf))
             exact = squared_distances(asked, held, first + q, d)
             vector, lexical = np.nan_to_num(1 - exact / 2), lexical[q, d]
             score = (lexical + vector) / 2

@@ -186,3 +186,31 @@ def test_a_block_of_ties_needs_little_memory():
     tracemalloc.stop()
     assert found["id"].to_pylist()[:5] == ["00000", "00001", "00002", "00003", "00004"] and found.num_rows == 500
     assert peak < 100 << 20
+
+
+def test_a_block_of_long_vectors_is_held_once():
+    rng = np.random.default_rng(5)
+    documents, questions = 8_000, 500
+    fields = {f: pa.array(["x"] * documents) for f in Q.FILTER_FIELDS}
+    vectors = lambda n: pa.array(list(rng.standard_normal((n, 384)).astype(np.float32)), pa.list_(pa.float32()))
+    held = pa.table({"id": [f"d{i:05d}" for i in rng.permutation(documents)], "embedding": vectors(documents), **fields})
+    asked = pa.table({"query_id": np.arange(questions), "embedding": vectors(questions), "k": pa.array([10] * questions, pa.int32()),
+                      **{f"f_{f}": pa.nulls(questions, pa.string()) for f in Q.FILTER_FIELDS}})
+    tracemalloc.start()
+    found = Q._best_of_block(asked, held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 10 * questions
+    # The vectors themselves take 13 MB.
+    assert peak < 40e6
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e25])
+def test_vectors_of_any_length_are_ranked_exactly(spark, scale):
+    rng = np.random.default_rng(6)
+    docs = (scale * (1 + 1e-5 * rng.standard_normal((200, 16)))).astype(np.float32)
+    got = Q.nearest_documents(docs_frame(spark, docs), questions_frame(spark, docs[:5]), 10, use_filters=False).collect()
+    by_q = {}
+    for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
+        by_q.setdefault(r["query_id"], []).append(r["id"])
+    assert by_q == brute_force(docs, docs[:5], 10)
