@@ -39,7 +39,7 @@ from pulsegrid.sources import documents as Docs
 from pulsegrid.sources import samples as S
 from pulsegrid.sources.exports import delivered_samples, file_report
 from pulsegrid.sources.history import HistoryStore
-from pulsegrid.sources.storage import overwrite_partitions, read_or_empty, remove_own_dir, stream_path
+from pulsegrid.sources.storage import overwrite_partitions, read_or_empty, remove_own_dir, stream_path, without_sorting
 from pulsegrid.sources.tables import read_table, table_path
 
 OBSERVED_OUTPUT = K6 + ["win_start", "win_end", "n_samples", "min", "avg", "max", "p50", "p95", "volatility"]
@@ -64,8 +64,10 @@ class SampleArrivals:
             F.when(bad, F.lit(None).cast("date")).otherwise(F.to_date("_ts")).alias("sample_date"),
             F.lit(int(batch_id)).cast("bigint").alias("batch"),
         )
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("outcome", "sample_date", "batch").parquet(self.samples_path))
+        # An arrival has few dates but may have very many rows, which a sort would spill.
+        with without_sorting(staged.sparkSession):
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("outcome", "sample_date", "batch").parquet(self.samples_path))
         stored = self.spark.read.parquet(self.samples_path)
         dates = (stored.where((F.col("batch") == int(batch_id)) & (F.col("outcome") == "clean"))
                  .select("sample_date").distinct().collect())

@@ -1,9 +1,11 @@
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
 from pulsegrid.operators import windows as W
 from pulsegrid.schemas import RAW_SAMPLES
 from pulsegrid.sources import samples as S
-from pulsegrid.streaming.incremental import WindowStatsJob, run_stream, sample_stream
+from pulsegrid.streaming.incremental import SampleArrivals, WindowStatsJob, run_stream, sample_stream
 from tests.builders import samples
 
 
@@ -51,3 +53,20 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     job.handle(batch, 0)
     rows = job.windows().collect()
     assert len(rows) == 1 and rows[0]["n_samples"] == 2
+
+
+def test_arriving_samples_are_stored_without_sorting_them(spark, scratch, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    used, write = [], DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        used.append(int(self._spark.conf.get(setting)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    before = spark.conf.get(setting)
+    arrivals = SampleArrivals(spark, scratch)
+    batch = samples(spark, [("2025-02-14T00:10:00Z", "1"), ("2025-02-15T00:10:00Z", "2"), ("bad", "3")], source_csv="a.csv")
+    assert arrivals.store_batch(batch, 0) == [dt.date(2025, 2, 14), dt.date(2025, 2, 15)]
+    assert used == [256] and spark.conf.get(setting) == before
+    assert arrivals.quarantine().count() == 1
