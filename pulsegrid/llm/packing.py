@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,13 +44,15 @@ def _words(text: bytes) -> list[bytes]:
     return _CLOSING.sub(rb" \g<0>", text.lower()).split()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, ranked: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored. A document is the
     tokens of its text, special ones not added, and one end token; a null text is empty.
     Returns a row per piece: ``doc_id, piece`` (from 0)``, start`` (tokens of the document
-    before it)``, length, ids`` (little-endian unsigned 32-bit numbers).
+    before it)``, length, ids`` (little-endian unsigned 32-bit numbers). With ``ranked`` the
+    pieces also get the ranks by which :func:`pack_pieces` places them, so that no second
+    Python process per core has to number them.
 
     The tokenizer lower-cases, drops white space and merges neither across it nor between
     a letter and a full stop or comma, so each different word is tokenised once and remembered.
@@ -84,11 +87,34 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
                 [pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(columns)],
                 names=["doc_id", "piece", "start", "length", "ids"])
 
+    def encode_ranked(batches):
+        return _rank_pieces(encode(batches), capacity)
+
+    fields = "doc_id bigint, piece bigint, start bigint, length bigint, ids binary"
     return (docs.select(F.col("doc_id").cast("bigint"), "text")
-            .mapInArrow(encode, "doc_id bigint, piece bigint, start bigint, length bigint, ids binary")
+            .mapInArrow(encode_ranked if ranked else encode, f"{fields}, {_RANKS}" if ranked else fields)
             .withColumn("piece", F.col("piece").cast("int")))
 
 
+#: The task that numbered a piece, and its rank among the pieces of its length there.
+_RANKS = "_part bigint, _rank bigint"
+
+
+def _rank_pieces(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Add the columns ``_RANKS`` to the pieces of a task."""
+    seen = np.zeros(capacity + 1, np.int64)
+    part = TaskContext.get().partitionId()
+    for batch in batches:
+        length = batch["length"].to_numpy()
+        order = np.argsort(length, kind="stable")
+        ordered = length[order]
+        rank = np.empty(len(length), np.int64)
+        rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
+        seen += np.bincount(length, minlength=capacity + 1)
+        yield (batch.append_column("_part", pa.array(np.full(len(length), part, np.int64)))
+               .append_column("_rank", pa.array(rank)))
+
+
 class Slots(NamedTuple):
     """Places for pieces: ranks ``rank`` onwards of ``length`` lie ``per`` to a sequence."""
 
@@ -189,23 +215,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``pieces`` needs ``length`` from 1 to ``capacity``; all its columns are kept.
     """
     staging = Staging(pieces.sparkSession, "packing")
-
-    def number(batches):
-        """The rank of each piece among those of its length in this task."""
-        seen = np.zeros(capacity + 1, np.int64)
-        part = TaskContext.get().partitionId()
-        for batch in batches:
-            length = batch["length"].to_numpy()
-            order = np.argsort(length, kind="stable")
-            ordered = length[order]
-            rank = np.empty(len(length), np.int64)
-            rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield (batch.append_column("_part", pa.array(np.full(len(length), part, np.int64)))
-                   .append_column("_rank", pa.array(rank)))
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered = staging.put(pieces.mapInArrow(number, f"{fields}, _part bigint, _rank bigint"))
+    columns = [c for c in pieces.columns if c not in ("_part", "_rank")]
+    fields = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in columns)
+    if "_rank" not in pieces.columns:
+        pieces = pieces.mapInArrow(lambda batches: _rank_pieces(batches, capacity), f"{fields}, {_RANKS}")
+    numbered = staging.put(pieces)
     by_part = numbered.groupBy("_part", "length").count()
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     by_part = staging.put(by_part.withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))))
@@ -227,13 +241,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                    .append_column("offset", pa.array(slots.offset[slot] + nth % per * length)))
 
     return (numbered.join(by_part.drop("count"), ["_part", "length"])
-            .select(*pieces.columns, "_part", "_rank", "_before")
+            .select(*columns, "_part", "_rank", "_before")
             .mapInArrow(settle, f"{fields}, sequence_id bigint, offset bigint"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise, cut and pack documents; every piece keeps its token ``ids``."""
-    return pack_pieces(encode_documents(docs, tokenizer_file, capacity), capacity)
+    return pack_pieces(encode_documents(docs, tokenizer_file, capacity, ranked=True), capacity)
 
 
 def word_tokenizer(folder: str | None = None) -> str:
@@ -243,5 +257,5 @@ def word_tokenizer(folder: str | None = None) -> str:
 
 def corpus_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of the documents table lies, with a checksum of its tokens in their place."""
-    pieces = encode_documents(read_table(spark, tables_dir, "documents"), word_tokenizer())
+    pieces = encode_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), ranked=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -189,6 +189,14 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_documents(nothing, packing.word_tokenizer()).count() == 0
 
 
+def test_pieces_are_ranked_where_they_are_tokenised(docs):
+    ranked = packing.encode_documents(docs, packing.word_tokenizer(), 512, ranked=True)
+    places = [(r._part, r.length, r._rank) for r in ranked.collect()]
+    assert len(set(places)) == len(places)
+    own = [{k: v for k, v in r.asDict().items() if k not in ("sequence_id", "offset")} for r in packing.pack_pieces(ranked, 512).collect()]
+    assert sorted(own, key=str) == sorted((r.asDict() for r in packing.encode_documents(docs, packing.word_tokenizer(), 512).collect()), key=str)
+
+
 @pytest.mark.parametrize("capacity, n", [(10, 60), (64, 2000), (512, 0)])
 def test_plan_places_every_piece_near_the_lower_bound(capacity, n):
     lengths = np.random.default_rng(n).integers(1, capacity + 1, n)
