@@ -214,3 +214,10 @@ def test_vectors_of_any_length_are_ranked_exactly(spark, scale):
     for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
         by_q.setdefault(r["query_id"], []).append(r["id"])
     assert by_q == brute_force(docs, docs[:5], 10)
+
+
+def test_few_documents_are_shared_by_many_tasks(spark):
+    docs = spark.range(8_192).selectExpr("cast(id as string) id", "0 cell")
+    blocks = Q.join_blocks(docs, spark.range(3).selectExpr("id query_id", "0 cell"),
+                           lambda asked, held: pa.table({"asked": [asked.num_rows], "held": [held.num_rows]}), "asked long, held long").collect()
+    assert len(blocks) == 8 and {b.asked for b in blocks} == {3} and sum(b.held for b in blocks) == 8_192
