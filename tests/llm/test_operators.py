@@ -1,9 +1,13 @@
 """Small made-up texts against plain Python versions, with null, empty, repeated and extra values."""
 
 import datetime as dt
+import os
 import random
 import re
+import tempfile
+import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm import (
     components, decontaminate, fertility, language, linedup, neardup, packing, passages, personal_data, pitman_yor,
     similar, url_lists)
-from pulsegrid.llm.staging import Staging
+from pulsegrid.llm.staging import SHUFFLE_CLEANUP, Staging
 from pulsegrid.llm.words import text_words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, words string, hub string, name string"
@@ -287,6 +291,20 @@ def test_word_pairs_count_across_word_lists(spark, monkeypatch):
         assert row.score == pytest.approx(cut[i].score, rel=0.1)
 
 
+def test_staged_tables_leave_no_shuffle_files(spark):
+    def files():
+        # Spark may be removing folders meanwhile.
+        places = os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()).split(",")
+        return {f for place in places for m in Path(place).glob("blockmgr-*") for _, _, names in os.walk(m) for f in names if f.startswith("shuffle_")}
+
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    staged = Staging(spark, "test").put(spark.range(1000).repartition(7, "id").groupBy((F.col("id") % 5).alias("key")).count())
+    ends = time.time() + 10
+    while (left := files() - before) and time.time() < ends:
+        time.sleep(0.1)
+    assert not left and staged.count() == 5 and spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
 def test_lists_are_judged_at_fetch_time(spark):
     day = lambda d: dt.date(2024, 1, d)
     entries = spark.createDataFrame([
