@@ -36,7 +36,7 @@ SLICE_LINES = 2048
 #: Words looked up in one step of the exact comparison.
 WORDS_AT_ONCE = 1 << 21
 
-POSTING = np.dtype([("word", "<u8"), ("line", "<u8"), ("parity", "<u8"), ("rarest", "<u8"), ("size", "<i4"), ("place", "<i4")])
+POSTING = np.dtype([("word", "<u8"), ("line", "<u8"), ("parity", "<u8", 2), ("rarest", "<u8"), ("size", "<i4"), ("place", "<i4")])
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -92,6 +92,24 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _parity_bits(word: np.ndarray) -> np.ndarray:
+    """Each word's bit in a bitmap of 128; a set's bitmap is the exclusive or of its words'."""
+    bit, high = np.uint64(1) << (word >> np.uint64(58)), word >> np.uint64(57) & np.uint64(1)
+    return np.stack((bit * (np.uint64(1) - high), bit * high), axis=1)
+
+
+def _rarest_first(line: np.ndarray, rank: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The order by line, rank and word."""
+    if not len(line) or line.max() < 1 << 21:
+        # One number holds all three but the last bits of the word, which hardly ever decide.
+        key = line.astype(np.uint64) << np.uint64(43) | rank.astype(np.uint64) << np.uint64(35) | word >> np.uint64(29)
+        order = np.argsort(key)
+        key, sorted_word = key[order], word[order]
+        if not ((key[1:] == key[:-1]) & (sorted_word[1:] != sorted_word[:-1])).any():
+            return order
+    return np.lexsort((word, rank, line))
+
+
 def _postings(words: Words, ranks: np.ndarray, percent: int) -> np.ndarray:
     """The rarest words of every different line of a block.
 
@@ -104,15 +122,15 @@ def _postings(words: Words, ranks: np.ndarray, percent: int) -> np.ndarray:
     pick = chosen[words.row]
     line, word = words.row[pick], words.hash[pick]
     rank = ranks[(word & np.uint64(CELLS - 1)).astype(np.intp)]
-    order = np.lexsort((word, rank, line))
-    word, rank = word[order], rank[order]
+    order = _rarest_first(line, rank, word)
+    line, word, rank = line[order], word[order], rank[order]
     fresh = np.ones(len(line), bool)
     fresh[1:] = (line[1:] != line[:-1]) | (word[1:] != word[:-1])
     line, word, rank = line[fresh], word[fresh], rank[fresh]
 
     bounds = row_bounds(line, words.rows)
     size = np.diff(bounds)
-    parity = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << (word >> np.uint64(58)))))
+    parity = np.concatenate((np.zeros((1, 2), np.uint64), np.bitwise_xor.accumulate(_parity_bits(word))))
     parity = parity[bounds[1:]] ^ parity[bounds[:-1]]
     place = np.arange(len(line)) - bounds[line]
     prefix = size - -(-percent * size // 100) + 1
@@ -159,7 +177,8 @@ def _may_match(size_a, size_b, place_a, place_b, differing, percent: int) -> np.
     """Whether word sets of these sizes can be similar, given a shared word's places and the parities' difference."""
     total = size_a + size_b
     overlap = -(-percent * total // (100 + percent))
-    return (np.bitwise_count(differing) <= total - 2 * overlap) & (
+    bits = np.bitwise_count(differing)
+    return (bits[:, 0] + bits[:, 1] <= total - 2 * overlap) & (
         np.minimum(size_a - place_a, size_b - place_b) >= overlap)
 
 
@@ -238,6 +257,27 @@ def _word_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFra
             .mapInArrow(gather, "name bigint, doc_id bigint, line bigint, words binary").dropDuplicates(["name"]))
 
 
+class _Members:
+    """Tells which numbers belong to a set of well-mixed 64-bit numbers."""
+
+    def __init__(self, members: np.ndarray):
+        bits = max((4 * len(members)).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.slots = np.zeros(1 << bits, np.uint64)
+        self.slots[members >> self.shift] = members
+        # A slot keeps one of its members.
+        self.others = np.sort(members[self.slots[members >> self.shift] != members])
+
+    def has(self, numbers: np.ndarray) -> np.ndarray:
+        held = self.slots[numbers >> self.shift]
+        found = held == numbers
+        if len(self.others):
+            unsure = np.flatnonzero(~found & (held != 0))
+            wanted = numbers[unsure]
+            found[unsure] = self.others[np.minimum(np.searchsorted(self.others, wanted), len(self.others) - 1)] == wanted
+        return found
+
+
 def _links(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Links of lines that meet at a word, summed up for each line.
 
@@ -251,9 +291,10 @@ def _links(rows: pa.Table, percent: int) -> pa.RecordBatch:
     flat = np.concatenate(sets)
     owner = np.repeat(np.arange(len(size)), size)
     place = np.flatnonzero(flat == word.view(np.uint64)[owner]) - start
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (flat >> np.uint64(58)), start)
-    distinct, number = np.unique(flat, return_inverse=True)
-    known = np.sort(owner * len(distinct) + number)
+    parity = np.bitwise_xor.reduceat(_parity_bits(flat), start)
+    # A line's own number is mixed into its words.
+    own = mix(np.arange(1, len(size) + 1, dtype=np.uint64))
+    members = _Members(flat ^ own[owner])
 
     by_age = np.lexsort((line, doc_id))
     age = np.empty(len(size), np.int64)
@@ -274,8 +315,7 @@ def _links(rows: pa.Table, percent: int) -> pa.RecordBatch:
         for a, b in zip(np.split(a, cuts), np.split(b, cuts)):
             pair = np.repeat(np.arange(len(a)), size[a])
             nth = np.arange(len(pair)) - np.repeat(np.cumsum(size[a]) - size[a], size[a])
-            wanted = b[pair] * len(distinct) + number[start[a][pair] + nth]
-            shared = known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
+            shared = members.has(flat[start[a][pair] + nth] ^ own[b][pair])
             both = np.bincount(pair, shared, len(a))
             earlier = np.bincount(pair, shared & (nth < place[a][pair]), len(a))
             linked = (earlier == 0) & (100 * both >= percent * (size[a] + size[b] - both))

@@ -342,6 +342,22 @@ def test_random_lines_are_linked_as_by_all_pairs(spark):
     assert sum(n for n, _ in expected.values()) > 50
 
 
+def test_words_of_lines_are_ordered_exactly():
+    rng = np.random.default_rng(5)
+    line, rank = rng.integers(0, 9, 500), rng.integers(0, 3, 500).astype(np.uint8)
+    # The second set of words differs in the last bits only.
+    for word in (rng.integers(0, 1 << 63, 500).astype(np.uint64), rng.integers(0, 4, 500).astype(np.uint64)):
+        for lines in (line, line + (1 << 21)):
+            order, expected = linedup._rarest_first(lines, rank, word), np.lexsort((word, rank, lines))
+            assert all((v[order] == v[expected]).all() for v in (lines, rank, word))
+
+
+def test_members_that_share_a_slot_are_found():
+    members = np.arange(1, 2000, 2, dtype=np.uint64)
+    numbers = np.arange(1, 2100, dtype=np.uint64)
+    assert (linedup._Members(members).has(numbers) == np.isin(numbers, members)).all()
+
+
 def test_lines_are_cut_from_their_own_text_only(spark):
     # Made-up documents: repeated ids, a missing text, and columns named like those the job adds.
     a, b, c, d = (" ".join(story(s, 9)) for s in (21, 22, 23, 24))
